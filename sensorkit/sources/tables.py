@@ -37,8 +37,11 @@ def _paths(path: PathLike) -> list[str]:
     return [path] if isinstance(path, str) else list(path)
 
 
-def _scan_parquet(spark: SparkSession, path: PathLike, schema) -> DataFrame:
-    raw = spark.read.schema(schema).parquet(*_paths(path))
+def _scan_parquet(spark: SparkSession, path: PathLike, schema, recursive: bool = False) -> DataFrame:
+    reader = spark.read.schema(schema)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    raw = reader.parquet(*_paths(path))
     scanned = raw.select(*[F.col(f.name) for f in schema.fields], *parquet_position_columns())
     return attach_seq(spark, scanned, raw.inputFiles())
 
@@ -92,12 +95,14 @@ def typed_steps_legacy(raw: DataFrame) -> DataFrame:
     )
 
 
-def read_battery_table(spark: SparkSession, path: PathLike) -> DataFrame:
+def read_battery_table(spark: SparkSession, path: PathLike, recursive: bool = False) -> DataFrame:
     """Battery readings from Parquet export files.
 
     Columns: the typed battery columns (``BATTERY_READINGS``) and ``ts_us``.
+    With ``recursive`` every Parquet file below the path is read.
     """
-    return typed_battery(_scan_parquet(spark, path, BATTERY_RAW)).select(*BATTERY_COLUMNS, "ts_us")
+    scan = _scan_parquet(spark, path, BATTERY_RAW, recursive)
+    return typed_battery(scan).select(*BATTERY_COLUMNS, "ts_us")
 
 
 def read_step_tables(

@@ -1,0 +1,68 @@
+"""Date-partitioned Parquet tables that merges read and rewrite by partition."""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from sensorkit.config import checkpoint_dir
+from sensorkit.sources import fs
+
+PARTITION = "date"
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    return fs.exists(spark, f"{path}/_SUCCESS") or fs.exists(spark, path)
+
+
+def read_dates(spark: SparkSession, path: str, schema: StructType, dates: Sequence[dt.date] | None) -> DataFrame:
+    """Rows of the given date partitions (all partitions when ``dates`` is None).
+
+    Partition pruning limits the scan to those folders.  A missing table
+    reads as empty.
+    """
+    if not fs.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).parquet(path)
+    if dates is not None:
+        df = df.where(F.col(PARTITION).isin(list(dates)))
+    return df
+
+
+def distinct_dates(df: DataFrame) -> list[dt.date]:
+    """The distinct dates of a frame; bounded by the calendar span, not the rows."""
+    return sorted(r[0] for r in df.select(PARTITION).distinct().collect())
+
+
+def append(df: DataFrame, path: str) -> None:
+    df.write.mode("append").partitionBy(PARTITION).parquet(path)
+
+
+def overwrite_dates(spark: SparkSession, df: DataFrame, path: str) -> None:
+    """Replace exactly the date partitions present in ``df``.
+
+    ``df`` is checkpointed first, so it may be computed from the partitions
+    it replaces.
+    """
+    checkpoint_dir(spark)
+    frozen = df.checkpoint(eager=True)
+    (
+        frozen.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PARTITION)
+        .parquet(path)
+    )
+
+
+def null_safe_anti_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows of ``left`` whose key (nulls equal) is not in ``right``."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in key])
+    cond = None
+    for k in key:
+        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, "left_anti")
