@@ -182,3 +182,15 @@ def named_feature_run(
 def compressed_feature_run(spark: SparkSession, source: str, target: str | None = None, overwrite: bool = False) -> DataFrame:
     """The default run writing gzip-compressed CSV result folders."""
     return _run(spark, source, ["MockFeatureGroup"], target=target, compress=True, overwrite=overwrite)
+
+
+def database_feature_export(
+    spark: SparkSession, source: str, url: str, properties: dict[str, str] | None = None
+) -> DataFrame:
+    """The default run writing into database tables named after the results.
+
+    ``url`` and ``properties`` (user, password, driver, ...) are the
+    connection settings; a second run replaces the tables' rows.
+    """
+    out = RunOutput(jdbc_url=url, jdbc_properties=properties or {})
+    return run_features(spark, source, out, groups=["MockFeatureGroup"])
