@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the battery results.
+"""Plain SQL statements (DuckDB dialect) of the battery results.
 
 Each constant states one battery result over the raw table
 ``android_phone_battery_level`` in plain SQL, the slow and obvious way

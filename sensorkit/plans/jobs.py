@@ -154,24 +154,24 @@ def _run(
 
 def configured_feature_run(spark: SparkSession, source: str, target: str | None = None, overwrite: bool = False) -> DataFrame:
     """The default run: the first group, all its features, uncompressed CSV."""
-    return _run(spark, source, ["MockFeatureGroup"], target=target, overwrite=overwrite)
+    return _run(spark, source, ["DailyFeatureGroup"], target=target, overwrite=overwrite)
 
 
 def second_feature_group_run(spark: SparkSession, source: str, target: str | None = None, overwrite: bool = False) -> DataFrame:
     """The second group alone: hourly steps."""
-    return _run(spark, source, ["MockFeatureGroup2"], target=target, overwrite=overwrite)
+    return _run(spark, source, ["HourlyFeatureGroup"], target=target, overwrite=overwrite)
 
 
 def all_feature_groups_run(spark: SparkSession, source: str, target: str | None = None, overwrite: bool = False) -> DataFrame:
     """Both groups: all three results, step readings read once."""
-    return _run(spark, source, ["MockFeatureGroup", "MockFeatureGroup2"], target=target, overwrite=overwrite)
+    return _run(spark, source, ["DailyFeatureGroup", "HourlyFeatureGroup"], target=target, overwrite=overwrite)
 
 
 def named_feature_run(
     spark: SparkSession,
     source: str,
     feature_names: Sequence[str] = ("StepCountPerDay",),
-    groups: Sequence[str] = ("MockFeatureGroup", "MockFeatureGroup2"),
+    groups: Sequence[str] = ("DailyFeatureGroup", "HourlyFeatureGroup"),
     target: str | None = None,
     overwrite: bool = False,
 ) -> DataFrame:
@@ -181,7 +181,7 @@ def named_feature_run(
 
 def compressed_feature_run(spark: SparkSession, source: str, target: str | None = None, overwrite: bool = False) -> DataFrame:
     """The default run writing gzip-compressed CSV result folders."""
-    return _run(spark, source, ["MockFeatureGroup"], target=target, compress=True, overwrite=overwrite)
+    return _run(spark, source, ["DailyFeatureGroup"], target=target, compress=True, overwrite=overwrite)
 
 
 def database_feature_export(
@@ -193,4 +193,4 @@ def database_feature_export(
     connection settings; a second run replaces the tables' rows.
     """
     out = RunOutput(jdbc_url=url, jdbc_properties=properties or {})
-    return run_features(spark, source, out, groups=["MockFeatureGroup"])
+    return run_features(spark, source, out, groups=["DailyFeatureGroup"])

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the step results.
+"""Plain SQL statements (DuckDB dialect) of the step results.
 
 States each step result over the raw tables ``android_phone_step_count`` and
 ``android_phone_step_count_legacy`` in plain SQL; tests run them in DuckDB

@@ -40,8 +40,8 @@ def test_all_groups_and_selection(spark, source, workdir):
     got = _rows(jobs.second_feature_group_run(spark, source, target=f"{workdir}/second"))
     assert got == {"step_count_per_hour": 10}
     with pytest.raises(ValueError):
-        resolve_selection(["MockFeatureGroup"], ["StepCountPerWeek"])
-    picked = resolve_selection(["MockFeatureGroup", "MockFeatureGroup2"], ["StepCountPerDay", "StepCountPerDay"])
+        resolve_selection(["DailyFeatureGroup"], ["StepCountPerWeek"])
+    picked = resolve_selection(["DailyFeatureGroup", "HourlyFeatureGroup"], ["StepCountPerDay", "StepCountPerDay"])
     assert [f.name for _, f in picked] == ["StepCountPerDay"]
 
 
@@ -55,7 +55,7 @@ def test_named_run_opens_only_needed_tables(spark, source, workdir):
         return read_variable(spark_, src, variable)
 
     out = RunOutput(target=f"{workdir}/named")
-    got = _rows(run_features(spark, source, out, ["MockFeatureGroup"], ["StepCountPerDay"], reader=reader))
+    got = _rows(run_features(spark, source, out, ["DailyFeatureGroup"], ["StepCountPerDay"], reader=reader))
     assert got == {"step_count_per_day": 7}
     assert opened == ["android_phone_step_count"]
 
