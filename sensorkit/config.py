@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -13,36 +11,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of this session.
 
     Jobs that cut lineage (``DataFrame.checkpoint``) or keep durable state put
-    their files here.  On a cluster it is ``spark.checkpoint.dir``, which must
-    name storage that every executor can reach (HDFS, an object store, a
-    shared mount), so that a lost executor loses no checkpointed data.
+    their files here.  It is ``spark.checkpoint.dir``, which must name storage
+    that every executor can reach (HDFS, an object store, a shared mount), so
+    that a lost executor loses no checkpointed data.  A session without that
+    setting uses a folder inside its SQL warehouse, which Spark already
+    requires to be shared.
     """
-    value = spark.conf.get(CHECKPOINT_CONF, None)
     sc = spark.sparkContext
-    if value:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(value)
-        return value.rstrip("/")
-    current = sc.getCheckpointDir()
-    if current is None:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_CONF} is not set; point it at a folder that every executor can reach"
-            )
-        # Local mode: driver and executors share one machine, so a folder of
-        # its own on this machine is reachable by every task.
-        current = tempfile.mkdtemp(prefix="sensorkit-checkpoint-")
-        sc.setCheckpointDir(current)
-        return current
-    return current.rstrip("/")
-
-
-def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
-    """Use the session's checkpoint folder, or ``default`` when it has none.
-
-    Only meant for sessions without a cluster setting, such as tests and
-    local runs; a cluster names its own folder in ``spark.checkpoint.dir``.
-    """
-    if not spark.conf.get(CHECKPOINT_CONF, None) and spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(default)
-    return checkpoint_dir(spark)
+    value = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
+    if not value:
+        value = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(value)
+    return value.rstrip("/")
