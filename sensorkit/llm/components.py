@@ -16,12 +16,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     minima are gathered by node, never lists, so a node may have any number of
     links.
     """
-    both = settle(links.select("a", "b").union(links.select("b", "a")).where("a != b").distinct())
-    roots = settle(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b")).select("node", F.least("node", "b").alias("root")))
+    both = settle(links.select("a", "b").union(links.select("b", "a")).distinct())
+    roots = settle(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("root")))
     while True:
         near = both.join(roots, both.b == roots.node).groupBy(F.col("a").alias("node")).agg(F.min("root").alias("near"))
-        up = roots.select(F.col("node").alias("root"), F.col("root").alias("up"))
-        after = settle(roots.join(near, "node").join(up, "root").select("node", F.least("root", "near", "up").alias("root"), (F.least("near", "up") < F.col("root")).alias("moved")))
-        roots = after.select("node", "root")
+        after = settle(roots.join(near, "node").select("node", F.least("root", "near").alias("near"), (F.col("near") < F.col("root")).alias("moved")))
         if after.where("moved").isEmpty():
             return roots
+        up = after.select(F.col("node").alias("near"), F.col("near").alias("root"))
+        roots = settle(after.select("node", "near").join(up, "near").select("node", "root"))

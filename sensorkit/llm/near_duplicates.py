@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +33,13 @@ from pyspark.sql import functions as F
 
 from sensorkit.llm.cells import by_cell, rows_of_cells
 from sensorkit.llm.components import connected_components
-from sensorkit.llm.storage import settle
+from sensorkit.llm.storage import if_small, settle
 from sensorkit.llm.words import mix, shingles, text_slices
 
 TOKENS = 64
 BRANCHES = 2
-SMALL = 64
-DEPTH = 4
+DEPTH = 3
+#: Buckets of up to so many texts are searched, larger ones split; also the size of the blocks of large groups.
 BLOCK = 1024
 
 _SEEDS = mix(np.arange(1, 2 * TOKENS + 1, dtype=np.uint64)).astype(np.uint32).reshape(2, TOKENS)
@@ -71,17 +72,19 @@ def _signatures(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _profiles(ngram: int):
-    """Id, two hashes of all shingles, and signature of each text that has words."""
+    """Id, two hashes of all shingles, and signature of each text; a text without words has nulls."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 hashes, bounds = shingles(part.column("text"), ngram)
                 own = np.flatnonzero(np.diff(bounds))
-                starts = bounds[own]
-                sums = [np.add.reduceat(x, starts) if len(own) else x for x in (hashes, mix(hashes ^ np.uint64(0x5BD1E995)))]
+                row = np.cumsum(np.diff(bounds) > 0) - 1
+                place = pa.array(row, mask=np.diff(bounds) == 0)
+                sums = [np.add.reduceat(x, bounds[own]) if len(own) else x for x in (hashes, mix(hashes ^ np.uint64(0x5BD1E995)))]
                 tokens = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * TOKENS), len(own), [None, pa.py_buffer(_signatures(hashes, bounds).tobytes())])
-                yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(own)), *[pa.array(x.view(np.int64)) for x in sums], tokens.cast(pa.binary())], ["id", "k1", "k2", "tokens"])
+                columns = [*(pa.array(x.view(np.int64)) for x in sums), tokens.cast(pa.binary())]
+                yield pa.RecordBatch.from_arrays([part.column("id"), *(c.take(place) for c in columns)], ["id", "k1", "k2", "tokens"])
 
     return profile
 
@@ -153,6 +156,7 @@ def _search(similarity: float):
     def search(batches):
         found, count = [], 0
         for rows in rows_of_cells(batches):
+            rows = rows.sort_by("text_id")  # so that each text is linked to the smallest of its bucket
             tokens, ids = _tokens(rows.column("tokens")), rows.column("text_id").to_numpy()
             found.append(_edges(ids, _reachable(len(ids), lambda i, rest: (tokens[rest] == tokens[i]).sum(axis=1) >= least)))
             count += found[-1].num_rows
@@ -203,7 +207,7 @@ def _verify(ngram: int, similarity: float):
             if half.max() >= 0:  # texts of the same block are compared in that block's own cell
                 linked &= half[:, None] != half
             root = _reachable(len(ids), lambda i, rest: linked[i, rest])
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[root]), pa.array(linked @ copies)], ["a", "b", "links"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[root]), pa.array(linked @ copies), pa.array(np.full(len(ids), half.max() >= 0))], ["a", "b", "links", "partial"])
 
     return verify
 
@@ -213,19 +217,18 @@ def _candidates(texts: DataFrame, similarity: float, recall: float) -> DataFrame
     tokens = texts.select("text_id", "tokens")
     runs = F.array(*[F.lit(int(mix(np.array([r + 1], np.uint64)).view(np.int64)[0])) for r in range(runs_for(similarity, recall))])
     open_ = tokens.select("text_id", "tokens", F.explode(runs).alias("bucket"), F.lit(0).cast("long").alias("used"))
-    found = None
+    found = []
     for depth in range(1, DEPTH + 1):
         split = settle(open_.select("text_id", "bucket", "used", "tokens").mapInArrow(_split, "text_id long, bucket long, used long"))
-        sizes = settle(split.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+        sizes = split.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
         split = settle(split.join(sizes, "bucket"))
-        small = split if depth == DEPTH else split.where(F.col("size") <= SMALL)
-        cells = in_block_pairs(small, "bucket", "size", "text_id").select("cell", "text_id").join(tokens, "text_id")
-        links = by_cell(cells).mapInArrow(_search(similarity), "a long, b long")
-        found = links if found is None else found.union(links)
-        open_ = split.where(F.col("size") > SMALL).join(tokens, "text_id")
-        if depth < DEPTH and split.where(F.col("size") > SMALL).isEmpty():
-            break
-    return found.distinct()
+        large = split.where(F.col("size") > BLOCK)
+        last = depth == DEPTH or large.isEmpty()
+        cells = in_block_pairs(split if last else split.where(F.col("size") <= BLOCK), "bucket", "size", "text_id")
+        found.append(by_cell(cells.select("cell", "text_id").join(tokens, "text_id")).mapInArrow(_search(similarity), "a long, b long"))
+        if last:
+            return reduce(DataFrame.union, found)
+        open_ = large.join(tokens, "text_id")
 
 
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", ngram: int = 5, similarity: float = 0.8, recall: float = 0.999) -> DataFrame:
@@ -239,19 +242,22 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     Other columns are ignored.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    profiles = settle(source.where("id is not null").mapInArrow(_profiles(ngram), "id long, k1 long, k2 long, tokens binary"))
-    texts = settle(profiles.groupBy("k1", "k2").agg(F.min("id").alias("text_id"), F.count("*").alias("copies"), F.first("tokens").alias("tokens")))
+    profiles = settle(source.mapInArrow(_profiles(ngram), "id long, k1 long, k2 long, tokens binary"))
+    alone = F.col("id").isNull() | F.col("k1").isNull()
+    texts = settle(profiles.where(~alone).groupBy("k1", "k2").agg(F.min("id").alias("text_id"), F.count("*").alias("copies"), F.first("tokens").alias("tokens")))
 
     groups = connected_components(_candidates(texts, similarity, recall))
     sizes = groups.groupBy("root").agg(F.count("*").alias("size"))
-    members = settle(groups.join(sizes, "root").join(texts.select(F.col("text_id").alias("node"), "copies"), "node"))
+    members = if_small(groups.join(sizes, "root").join(texts.select(F.col("text_id").alias("node"), "copies"), "node"))
     cells = in_block_pairs(source.join(members, source.id == members.node), "root", "size", "node")
-    checked = settle(by_cell(cells.select("cell", "half", F.col("node").alias("text_id"), "copies", "text")).mapInArrow(_verify(ngram, similarity), "a long, b long, links long"))
-
-    links = checked.groupBy(F.col("a").alias("text_id")).agg(F.sum("links").alias("links"))
-    classes = connected_components(checked).select(F.col("node").alias("text_id"), "root")
-    known = texts.select("k1", "k2", "text_id", "copies").join(links, "text_id", "left").join(classes, "text_id", "left")
+    checked = settle(by_cell(cells.select("cell", "half", F.col("node").alias("text_id"), "copies", "text")).mapInArrow(_verify(ngram, similarity), "a long, b long, links long, partial boolean"))
+
+    classes = checked.groupBy(F.col("a").alias("text_id")).agg(F.sum("links").alias("links"), F.min("b").alias("root"))
+    parts = checked.where("partial")
+    if not parts.isEmpty():  # groups of several cells: join what each cell has connected
+        joined = connected_components(parts).select(F.col("node").alias("text_id"), F.col("root").alias("whole"))
+        classes = classes.join(joined, "text_id", "left").withColumn("root", F.coalesce("whole", "root"))
+    known = texts.select("k1", "k2", "text_id", "copies").join(classes, "text_id", "left")
     known = settle(known.select("k1", "k2", F.coalesce("root", "text_id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    linked = profiles.select("id", "k1", "k2").join(known, ["k1", "k2"]).select("id", "class_id", "n_links")
-    wordless = source.where("id is null").select("id").union(source.select("id").join(profiles.select("id"), "id", "left_anti").where("id is not null"))
-    return linked.union(wordless.select("id", F.col("id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))).withColumnRenamed("id", id_col)
+    linked = profiles.where(~alone).select("id", "k1", "k2").join(known, ["k1", "k2"]).select("id", "class_id", "n_links")
+    return linked.union(profiles.where(alone).select("id", F.col("id").alias("class_id"), F.lit(0).cast("long"))).withColumnRenamed("id", id_col)

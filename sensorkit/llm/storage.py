@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sensorkit.config import checkpoint_dir
 
-BROADCAST_IDS = 1_000_000
+BROADCAST_ROWS = 1_000_000
 
 
 def settle(df: DataFrame) -> DataFrame:
@@ -21,15 +21,18 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def without(docs: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id is not in ``ids`` (one column, ``id``, whole numbers).
+def if_small(df: DataFrame) -> DataFrame:
+    """Settle ``df``, whose rows are a few numbers each, and have it broadcast if it has up to ``BROADCAST_ROWS`` rows.
 
-    Up to ``BROADCAST_IDS`` ids go to every task, so the texts stay where they
-    are; more are joined by a shuffle.
+    More rows are joined by a shuffle.
     """
-    ids = settle(ids)
-    if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
+    df = settle(df)
+    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
+
+
+def without(docs: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose id is not in ``ids`` (one column, ``id``, whole numbers)."""
+    ids = if_small(ids)
     return docs.join(ids, docs[id_col] == ids["id"], "left_anti")
 
 

@@ -47,10 +47,9 @@ def corpus(seed, groups, size):
 ODD = [(10_001, None), (10_002, ""), (10_003, "!!"), (10_004, "two words"), (10_005, "Two, words"), (10_006, "two"), (10_007, "long text " * 20_000)]
 
 
-@pytest.mark.parametrize("block,small", [(1024, 64), (8, 4)])
-def test_equals_comparison_of_all_pairs(spark, monkeypatch, block, small):
+@pytest.mark.parametrize("block", [1024, 8])
+def test_equals_comparison_of_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(module, "BLOCK", block)
-    monkeypatch.setattr(module, "SMALL", small)
     docs = corpus(3, 60, 12) + ODD
     df = spark.createDataFrame([(*d, 0, "x") for d in docs], "doc_id long, text string, id int, class_id string")
     got = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicates(df, recall=0.9999).collect()}
