@@ -134,9 +134,9 @@ def pack_documents(docs: DataFrame, ranks: str, *, id_col: str = "doc_id", text_
 
         for batch in batches:
             for doc_id, text in zip(batch.column("id").to_pylist(), batch.column("text")):
-                tokens = encode.encode_to_numpy(text.as_py() or "", disallowed_special=())
-                block.append((doc_id, np.r_[tokens, end].astype(kind)))
-                size += len(tokens) + 1
+                tokens = np.array([*encode.encode_ordinary(text.as_py() or ""), end], kind)
+                block.append((doc_id, tokens))
+                size += len(tokens)
                 if size >= block_tokens:
                     yield from full()
                     block, size = [], 0
