@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # An optionally signed whole number, optionally followed by a zero fraction
 # ("143", "143.0"); anything else (empty, "NaN", "1.5", words) is not a count.
-_WHOLE_NUMBER = r"^([+-]?[0-9]+)(\.0+)?$"
+_WHOLE_NUMBER = r"\A([+-]?[0-9]+)(\.0)?\z"
 
 
 def whole_number_text(text: Column) -> Column:

@@ -46,12 +46,6 @@ def micros_to_timestamp(micros: Column) -> Column:
     return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH_NTZ))
 
 
-def floor_div(micros: Column, unit: int) -> Column:
-    """Exact floor division of a long by a positive constant (no floating point)."""
-    n = F.lit(unit)
-    return (micros - F.pmod(micros, n)).cast("long") / n
-
-
 def date_of(micros: Column) -> Column:
     """UTC calendar date of an instant in microseconds."""
     days = (micros - F.pmod(micros, F.lit(MICROS_PER_DAY))).cast("long")

@@ -11,7 +11,7 @@ callers should pass only the columns the body reads.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,11 +20,13 @@ from pyspark.sql.types import StructType
 UserFunction = Callable[[pd.DataFrame], pd.DataFrame]
 
 
-def apply_per_user(df: DataFrame, fn: UserFunction, schema: StructType | str, user: str = "user_id") -> DataFrame:
+def apply_per_user(df: DataFrame, fn: UserFunction, schema: StructType | str, user: str = "user_id", within: Sequence[str] = ()) -> DataFrame:
     """Apply ``fn`` to each user's rows (a pandas frame) and union the outputs.
 
-    Rows whose user is null are not passed to ``fn``.
+    Rows whose user is null are not passed to ``fn``.  A function that needs
+    only a part of the history at a time, such as a day, names the columns that
+    tell the parts apart in ``within``; then no task holds a whole history.
     """
     from pyspark.sql import functions as F
 
-    return df.where(F.col(user).isNotNull()).groupBy(user).applyInPandas(fn, schema)
+    return df.where(F.col(user).isNotNull()).groupBy(user, *within).applyInPandas(fn, schema)

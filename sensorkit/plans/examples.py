@@ -3,12 +3,13 @@
 Shows the extension point: subclass ``Feature`` with a name, a description
 and the variables it reads, write ``preprocess`` and ``calculate``, put it in
 a ``FeatureGroup`` and hand the group to ``run_features``.  This one writes
-its body in pandas for one participant at a time (``apply_per_user``).
+its body in pandas for one participant and day at a time (``apply_per_user``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorkit.operators.per_user import apply_per_user
 from sensorkit.plans import steps
@@ -25,10 +26,10 @@ class DailyStepsByParticipant(Feature):
     required_input_data = (STEP_VARIABLE,)
 
     def preprocess(self, data) -> DataFrame:
-        return steps.step_readings_dedup(data[STEP_VARIABLE])
+        return steps.step_readings_dedup(data[STEP_VARIABLE]).withColumn("date", F.to_date("ts"))
 
     def calculate(self, data: DataFrame) -> DataFrame:
-        return apply_per_user(data, steps.daily_steps_body, steps.DAILY_STEPS_SCHEMA)
+        return apply_per_user(data, steps.daily_steps_body, steps.DAILY_STEPS_SCHEMA, within=["date"])
 
 
 class ParticipantFeatureGroup(FeatureGroup):

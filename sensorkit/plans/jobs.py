@@ -12,12 +12,14 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from sensorkit.config import checkpoint_dir
 from sensorkit.plans import battery, quality, steps
 from sensorkit.plans.run import RunOutput, run_features
 from sensorkit.sources import sinks
+from sensorkit.sources.csv_exports import read_csv_variable
 from sensorkit.sources.layout import read_variable
 from sensorkit.sources.schemas import BATTERY_COLUMNS, BATTERY_VARIABLE, STEP_COLUMNS, STEP_VARIABLE
 
@@ -194,3 +196,25 @@ def database_feature_export(
     """
     out = RunOutput(jdbc_url=url, jdbc_properties=properties or {})
     return run_features(spark, source, out, groups=["DailyFeatureGroup"])
+
+
+def feature_results(spark: SparkSession, target: str) -> DataFrame:
+    """Both daily results of a run under ``target``, as rows of result, user_id, date and value."""
+    charging = sinks.read_csv_result(spark, sinks.result_path(target, "phone_battery_charging_duration"), CHARGING_DURATION_SCHEMA)
+    steps_ = sinks.read_csv_result(spark, sinks.result_path(target, "step_count_per_day"), STEPS_PER_DAY_SCHEMA)
+    named = lambda df, name, value: df.select(F.lit(name).alias("result"), "user_id", "date", F.col(value).alias("value"))
+    return named(charging, "phone_battery_charging_duration", "duration_us").union(named(steps_, "step_count_per_day", "steps"))
+
+
+def csv_export_feature_run(spark: SparkSession, source: str, target: str | None = None, overwrite: bool = False) -> DataFrame:
+    """The default run over folders of gzip CSV exports; returns the rows of its result folders."""
+    target = target or fresh_folder(spark, "run")
+    run_features(spark, source, RunOutput(target=target, overwrite=overwrite), reader=read_csv_variable)
+    return feature_results(spark, target)
+
+
+def participant_day_table(spark: SparkSession, source: str) -> DataFrame:
+    """Charging minutes and steps side by side, one row per participant and day that has either."""
+    charging = battery.phone_battery_charging_duration(battery_readings(spark, source))
+    charging = charging.select("user_id", "date", F.col("duration_minutes").alias("charging_minutes"))
+    return charging.join(steps.step_count_per_day(step_readings(spark, source)), ["user_id", "date"], "full")

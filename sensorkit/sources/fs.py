@@ -6,6 +6,8 @@ stores, local files) and only ever inspect metadata or read a first line.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -48,7 +50,7 @@ def list_files(spark: SparkSession, root: str, suffix: str) -> list[str]:
 def first_line(spark: SparkSession, path: str) -> str | None:
     """First line of a (possibly compressed) text file, decoded as UTF-8."""
     jvm = spark.sparkContext._jvm
-    fs, hpath = _fs_and_path(spark, path)
+    fs, hpath = _fs_and_path(spark, unquote(path))
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(hpath)
     raw = fs.open(hpath)

@@ -124,8 +124,3 @@ def read_step_tables(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select(*STEP_COLUMNS, "ts_us")
-
-
-def public(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep only the public columns of a reader's output."""
-    return df.select(*columns)

@@ -15,10 +15,6 @@ from sensorkit.sources import fs
 PARTITION = "date"
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    return fs.exists(spark, f"{path}/_SUCCESS") or fs.exists(spark, path)
-
-
 def read_dates(spark: SparkSession, path: str, schema: StructType, dates: Sequence[dt.date] | None) -> DataFrame:
     """Rows of the given date partitions (all partitions when ``dates`` is None).
 

@@ -6,6 +6,7 @@ import pytest
 
 from sensorkit.plans import jobs
 from sensorkit.plans.examples import custom_feature_run
+from sensorkit.plans.features import DailyFeatureGroup
 from sensorkit.plans.run import RunOutput, resolve_selection, run_features
 from sensorkit.sources import sinks
 from tests import golden
@@ -92,7 +93,7 @@ def test_restart_leaves_one_complete_copy(spark, source, workdir):
     assert got == {"phone_battery_charging_duration": 7, "step_count_per_day": 7}
     assert sinks.result_is_complete(spark, stopped)
     assert not os.path.exists(f"{stopped}/part-00000-stopped.csv")
-    assert sinks.count_written_rows(spark, stopped) == 7
+    assert sinks.read_csv_result(spark, stopped, jobs.STEPS_PER_DAY_SCHEMA).count() == 7
 
 
 def test_database_export_replaces_rows(spark, source, workdir):
@@ -109,3 +110,35 @@ def test_database_export_replaces_rows(spark, source, workdir):
 def test_custom_feature_runs_through_same_path(spark, source, workdir):
     got = _rows(custom_feature_run(spark, source, target=f"{workdir}/custom"))
     assert got == {"daily_steps_by_participant": 7}
+
+
+def test_results_keep_text_as_it_is(spark, workdir):
+    import datetime as dt
+
+    ids = ["", " ", 'a"b', '"', "a,b", "line\nbreak", "back\\slash", "tab\t", "ü", None]
+    df = spark.createDataFrame([(i, dt.date(2024, 1, 1), n) for n, i in enumerate(ids)], jobs.STEPS_PER_DAY_SCHEMA)
+    assert sinks.write_csv_result(df, f"{workdir}/text") == len(ids)
+    back = sinks.read_csv_result(spark, f"{workdir}/text", jobs.STEPS_PER_DAY_SCHEMA)
+    assert sorted(back.collect(), key=lambda r: r.steps) == df.collect()
+    assert sinks.write_csv_result(df.limit(0), f"{workdir}/none") == 0
+
+
+class OneParticipant(DailyFeatureGroup):
+    """Daily features of u1 only."""
+
+    def preprocess(self, data):
+        return {v: data[v].where("user_id = 'u1'") for v in ("android_phone_battery_level", "android_phone_step_count")}
+
+
+def test_a_groups_preprocessing_holds_beside_other_groups(spark, source, workdir):
+    alone, beside = (RunOutput(target=f"{workdir}/{t}") for t in ("alone", "beside"))
+    run_features(spark, source, alone, groups=[OneParticipant])
+    run_features(spark, source, beside, groups=[OneParticipant, "HourlyFeatureGroup"])
+    read = lambda out: sorted(jobs.feature_results(spark, out.target).collect())
+    assert read(alone) == read(beside) and {r.user_id for r in read(alone)} == {"u1"}
+
+
+def test_two_features_of_one_name_fail(spark, source, workdir):
+    with pytest.raises(ValueError, match="same name"):
+        run_features(spark, source, RunOutput(target=f"{workdir}/twice"), groups=["DailyFeatureGroup", OneParticipant])
+    assert not os.path.exists(f"{workdir}/twice")

@@ -1,9 +1,11 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from sensorkit.plans import battery, steps
 from sensorkit.sources.layout import read_variable
+from sensorkit.streaming import store
 from sensorkit.streaming.charging import read_charging_result, start_charging_stream
 from sensorkit.streaming.incremental import merge_step_delivery, read_daily_steps
 from sensorkit.streaming.steps import read_step_result, start_step_count_stream
@@ -62,4 +64,25 @@ def test_incremental_upsert_any_order_and_rerun(spark, workdir):
     before = _as_set(read_daily_steps(spark, state))
     assert merge_step_delivery(spark, state, [a], [c]) == 0
     assert _as_set(read_daily_steps(spark, state)) == before == expected
-    assert pq.read_table(f"{state}/keys").num_rows > 0
+    assert pq.read_table(f"{state}/keys_day").num_rows > 0
+
+
+def test_charging_merge_of_many_files_and_after_a_stop(spark, workdir, monkeypatch):
+    src = write_source(f"{workdir}", golden.BATTERY, golden.STEPS, golden.LEGACY)
+    expected = _as_set(battery.phone_battery_charging_duration(read_variable(spark, src, "android_phone_battery_level")))
+    inbox = f"{workdir}/in"
+    os.makedirs(inbox)
+    for i in range(300):
+        write_battery(f"{inbox}/d{i:03d}.parquet", golden.BATTERY[i : i + 1] or golden.BATTERY[:1])
+    real = store.append
+
+    def stop(df, path):
+        real(df, path)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(store, "append", stop)
+    with pytest.raises(Exception, match="stopped"):
+        start_charging_stream(spark, inbox, f"{workdir}/state").awaitTermination()
+    monkeypatch.setattr(store, "append", real)
+    start_charging_stream(spark, inbox, f"{workdir}/state").awaitTermination()
+    assert _as_set(read_charging_result(spark, f"{workdir}/state")) == expected
