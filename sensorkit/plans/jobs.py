@@ -198,12 +198,14 @@ def database_feature_export(
     return run_features(spark, source, out, groups=["DailyFeatureGroup"])
 
 
-def feature_results(spark: SparkSession, target: str) -> DataFrame:
-    """Both daily results of a run under ``target``, as rows of result, user_id, date and value."""
-    charging = sinks.read_csv_result(spark, sinks.result_path(target, "phone_battery_charging_duration"), CHARGING_DURATION_SCHEMA)
-    steps_ = sinks.read_csv_result(spark, sinks.result_path(target, "step_count_per_day"), STEPS_PER_DAY_SCHEMA)
+def feature_results(
+    spark: SparkSession, target: str, charging_name: str = "phone_battery_charging_duration", steps_name: str = "step_count_per_day"
+) -> DataFrame:
+    """A run's daily charging time and steps under ``target``, as rows of result, user_id, date and value."""
+    charging = sinks.read_csv_result(spark, sinks.result_path(target, charging_name), CHARGING_DURATION_SCHEMA)
+    steps_ = sinks.read_csv_result(spark, sinks.result_path(target, steps_name), STEPS_PER_DAY_SCHEMA)
     named = lambda df, name, value: df.select(F.lit(name).alias("result"), "user_id", "date", F.col(value).alias("value"))
-    return named(charging, "phone_battery_charging_duration", "duration_us").union(named(steps_, "step_count_per_day", "steps"))
+    return named(charging, charging_name, "duration_us").union(named(steps_, steps_name, "steps"))
 
 
 def csv_export_feature_run(spark: SparkSession, source: str, target: str | None = None, overwrite: bool = False) -> DataFrame:

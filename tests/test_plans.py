@@ -12,7 +12,7 @@ def test_charging_plan(spark, data_root):
     b = read_variable(spark, f"{data_root}/sf0.001", "android_phone_battery_level")
     plan = _plan(battery.phone_battery_charging_duration(b))
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
-    assert "REPARTITION_BY_COL" in plan
+    assert plan.count("REPARTITION_BY_COL") == 1
     assert "source_id" not in plan.split("ReadSchema")[1].split("\n")[0]
 
 
@@ -21,4 +21,6 @@ def test_step_plans(spark, data_root):
     for df in (steps.step_count_per_day(s), steps.step_count_per_hour(s)):
         plan = _plan(df)
         assert "PythonUDF" not in plan and "Window" not in plan
-        assert "partial_" in plan.lower() or "HashAggregate" in plan
+        assert "partial_sum" in plan
+        # Copies are combined before the shuffle, which spreads a busy user by the whole key.
+        assert any("hashpartitioning(user_id" in line and "ts_us" in line for line in plan.splitlines())

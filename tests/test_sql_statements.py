@@ -2,7 +2,7 @@
 
 import pytest
 
-from sensorkit.plans import battery_sql, jobs, steps_sql
+from sensorkit.plans import battery_sql, examples, jobs, results_sql, steps_sql
 from tests.compare import assert_same, duckdb_over
 
 CASES = [
@@ -18,6 +18,8 @@ CASES = [
     (jobs.step_reading_dedup, steps_sql.STEP_READING_DEDUP_SQL),
     (jobs.step_count_per_day, steps_sql.STEP_COUNT_PER_DAY_SQL),
     (jobs.step_count_per_hour, steps_sql.STEP_COUNT_PER_HOUR_SQL),
+    (jobs.participant_day_table, results_sql.PARTICIPANT_DAY_TABLE_SQL),
+    (examples.group_preprocessing_run, results_sql.GROUP_PREPROCESSING_RUN_SQL),
     (jobs.per_user_function_steps_per_day, steps_sql.STEP_COUNT_PER_DAY_SQL),
 ]
 
