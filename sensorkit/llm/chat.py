@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorkit.llm.running import running_total
+from sensorkit.llm.storage import settle
 
 START, MESSAGE, END = "<|start|>", "<|message|>", "<|end|>"
 
@@ -54,18 +55,18 @@ def chat_windows(turns: DataFrame, *, conv_col: str = "conv_id", turn_col: str =
     part = F.coalesce(F.floor(F.col("turn") / TURNS_PER_PART), F.lit(-(2**60)))
     rows = running_total(rows.withColumns({"tokens": estimated_tokens(F.col("text")), "part": part}), "conv", "part", [F.asc_nulls_first("turn"), "role", "text"], F.col("tokens"), "begin").drop("part", "turn")
 
-    system = rows.where("begin = 0 and role = 'system'")
+    is_system = F.expr("begin = 0 and role = 'system'")
     room = F.greatest(F.lit(budget - history) - F.coalesce("system_tokens", F.lit(0)), F.lit(1))
-    rows = rows.join(system.select("conv", F.col("tokens").alias("system_tokens")), "conv", "left").withColumn("room", room)
+    rows = rows.join(rows.where(is_system).select("conv", F.col("tokens").alias("system_tokens")), "conv", "left").withColumn("room", room)
     # Turns inside one stretch of ``room`` tokens share a window; one that runs over its end has its own.
     first, last = F.floor(F.col("begin") / F.col("room")), F.floor((F.col("begin") + F.col("tokens") - 1) / F.col("room"))
-    rows = rows.withColumn("window", 2 * first + (first != last).cast("int")).select("conv", "window", "begin", "role", "text")
+    rows = settle(rows.withColumn("window", 2 * first + (first != last).cast("int")).select("conv", "window", "begin", "role", "text"))
     windows = rows.groupBy("conv", "window").agg(F.min("begin").alias("from"))
 
     near = windows.withColumn("cell", F.floor(F.col("from") / max(history, 1)))
-    earlier = rows.where("not (begin = 0 and role = 'system')").drop("window").withColumn("cell", F.explode(F.array(*[F.floor(F.col("begin") / max(history, 1)) + k for k in (0, 1)])))
+    earlier = rows.where(~is_system).drop("window").withColumn("cell", F.explode(F.array(*[F.floor(F.col("begin") / max(history, 1)) + k for k in (0, 1)])))
     earlier = earlier.join(near, ["conv", "cell"]).where((F.col("begin") < F.col("from")) & (F.col("from") - F.col("begin") <= history))
-    kept = system.drop("tokens").join(windows.where("from > 0"), "conv")
+    kept = rows.where(is_system).drop("window").join(windows.where("from > 0"), "conv")
 
     columns = ["conv", "window", "begin", "role", "text"]
     turns_ = rows.select(*columns, F.lit(False).alias("again")).union(earlier.select(*columns, F.lit(True))).union(kept.select(*columns, F.lit(True)))
