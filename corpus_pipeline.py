@@ -42,10 +42,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out whole documents so that sources have their target weights.
 
-    A document is taken as often as the mix takes its first word.
+    A document is taken as often as the mix takes its first word; one without words
+    is left out.  Ids are unique; documents with a null id cannot be told apart and
+    stay as they are.
     """
-    pieces = mix_sources(docs, source_weights(docs)).pieces.where("first_word = 0")
-    return docs.join(pieces.select(F.col("id").alias("doc_id")), "doc_id").select(docs.columns)
+    pieces = mix_sources(docs.where("doc_id is not null"), source_weights(docs)).pieces.where("first_word = 0")
+    taken = docs.join(pieces.select(F.col("id").alias("doc_id")), "doc_id").select(docs.columns)
+    return taken.union(docs.where("doc_id is null"))
 
 
 def pack_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,3 +17,16 @@ def test_stages_keep_the_columns_and_handle_empty_tables(spark, data_root):
         assert stage(spark, empty, folder).count() == 0
         docs = kept
     assert corpus_pipeline.STAGES[-1][1](spark, docs, folder).count() > 0
+
+
+def test_stages_take_odd_rows(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    good = table(spark, folder, "documents").where("length(text) > 500").limit(30)
+    odd = spark.createDataFrame([(10**9 + k, t, None, None, None) for k, t in enumerate([None, "", "\n", "x", "x", "long word " * 50_000])], good.schema)
+    nameless = good.limit(2).selectExpr("cast(null as long) doc_id", "text", "lang", "source", "n_chars")
+    docs = good.union(odd).union(nameless).checkpoint()
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, folder)
+        assert {tuple(r) for r in kept.collect()} <= {tuple(r) for r in docs.collect()}, name
+    packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
+    assert {i for r in packed for i in r.doc_ids if i} == {r.doc_id for r in docs.collect() if r.doc_id}
