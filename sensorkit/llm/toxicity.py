@@ -118,7 +118,7 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(beta[1])
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", per_class: int = 4000, min_docs: int = 5, max_terms: int = 500) -> Lexicon:
+def learn_lexicon(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", per_class: int = 4000, min_docs: int = 3, max_terms: int = 500) -> Lexicon:
     """Learn terms and weights from up to ``per_class`` labelled documents of each class.
 
     Terms that begin words of toxic documents far more often than others' are
