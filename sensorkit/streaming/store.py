@@ -34,8 +34,13 @@ def distinct_dates(df: DataFrame) -> list[dt.date]:
     return sorted(r[0] for r in df.select(PARTITION).distinct().collect())
 
 
+def _by_date(df: DataFrame) -> DataFrame:
+    """Gather each date's rows, so that it gets few files; Spark splits dates that are large."""
+    return df.hint("rebalance", PARTITION)
+
+
 def append(df: DataFrame, path: str) -> None:
-    df.write.mode("append").partitionBy(PARTITION).parquet(path)
+    _by_date(df).write.mode("append").partitionBy(PARTITION).parquet(path)
 
 
 def overwrite_dates(spark: SparkSession, df: DataFrame, path: str) -> None:
@@ -47,7 +52,7 @@ def overwrite_dates(spark: SparkSession, df: DataFrame, path: str) -> None:
     checkpoint_dir(spark)
     frozen = df.checkpoint(eager=True)
     (
-        frozen.write.mode("overwrite")
+        _by_date(frozen).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)
         .parquet(path)

@@ -86,3 +86,9 @@ def test_charging_merge_of_many_files_and_after_a_stop(spark, workdir, monkeypat
     monkeypatch.setattr(store, "append", real)
     start_charging_stream(spark, inbox, f"{workdir}/state").awaitTermination()
     assert _as_set(read_charging_result(spark, f"{workdir}/state")) == expected
+
+
+def test_rows_of_many_tasks_give_few_files_per_date(spark, workdir):
+    rows = spark.range(0, 2000, 1, 8).selectExpr("id", "date_add(date'2024-01-01', cast(id % 10 as int)) as date")
+    store.append(rows, f"{workdir}/table")
+    assert sum(len([f for f in files if f.endswith(".parquet")]) for _, _, files in os.walk(f"{workdir}/table")) == 10
