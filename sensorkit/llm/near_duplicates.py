@@ -207,7 +207,7 @@ def _verify(ngram: int, similarity: float):
             if half.max() >= 0:  # texts of the same block are compared in that block's own cell
                 linked &= half[:, None] != half
             root = _reachable(len(ids), lambda i, rest: linked[i, rest])
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[root]), pa.array(linked @ copies), pa.array(np.full(len(ids), half.max() >= 0))], ["a", "b", "links", "partial"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[root]), pa.array(linked @ copies), rows.column("partial").combine_chunks()], ["a", "b", "links", "partial"])
 
     return verify
 
@@ -250,7 +250,8 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     sizes = groups.groupBy("root").agg(F.count("*").alias("size"))
     members = if_small(groups.join(sizes, "root").join(texts.select(F.col("text_id").alias("node"), "copies"), "node"))
     cells = in_block_pairs(source.join(members, source.id == members.node), "root", "size", "node")
-    checked = settle(by_cell(cells.select("cell", "half", F.col("node").alias("text_id"), "copies", "text")).mapInArrow(_verify(ngram, similarity), "a long, b long, links long, partial boolean"))
+    partial = (F.col("size") > BLOCK).alias("partial")  # true in all cells of a group of several, those of one block too
+    checked = settle(by_cell(cells.select("cell", "half", partial, F.col("node").alias("text_id"), "copies", "text")).mapInArrow(_verify(ngram, similarity), "a long, b long, links long, partial boolean"))
 
     classes = checked.groupBy(F.col("a").alias("text_id")).agg(F.sum("links").alias("links"), F.min("b").alias("root"))
     parts = checked.where("partial")

@@ -56,6 +56,16 @@ def test_equals_comparison_of_all_pairs(spark, monkeypatch, block):
     assert got == brute_force(docs)
 
 
+def test_sparse_links_in_a_group_of_several_blocks(spark, monkeypatch):
+    """Invented documents of one template, too different to be linked, but for pairs that differ in their last word."""
+    monkeypatch.setattr(module, "BLOCK", 8)
+    template = " ".join(f"t{i}" for i in range(100))
+    docs = [(2 * k + j, f"{template} " + " ".join(f"own{k}x{i}" for i in range(14)) + f" end{j}") for k in range(30) for j in range(2)]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    got = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicates(df, recall=0.9999).collect()}
+    assert got == brute_force(docs) == {i: (i - i % 2, 1) for i, _ in docs}
+
+
 def test_null_ids_and_empty_table(spark):
     df = spark.createDataFrame([(None, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f")], "doc_id long, text string")
     assert sorted(near_duplicates(df).collect(), key=str) == [(1, 1, 1), (2, 1, 1), (None, None, 0)]
