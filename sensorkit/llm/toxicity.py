@@ -118,13 +118,14 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(beta[1])
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", per_class: int = 4000, min_docs: int = 3, max_terms: int = 500) -> Lexicon:
+def learn_lexicon(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", per_class: int = 4000, min_docs: int = 3) -> Lexicon:
     """Learn terms and weights from up to ``per_class`` labelled documents of each class.
 
     Terms that begin words of toxic documents far more often than others' are
     candidates.  They are taken one by one, each time the one that explains most
     toxic documents that no term has explained yet, so copies of a document do not
-    fill the lexicon with its words.  Without labelled documents of both classes,
+    fill the lexicon with its words.  The choice ends when no term explains
+    ``min_docs`` more.  Without labelled documents of both classes,
     ``TERMS`` alone make the lexicon.
     """
     sample = _sample(docs, labels, id_col, text_col, label_col, per_class).select("id", "label", "text")
@@ -146,7 +147,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
     known = {t[: STEM_LENGTHS[-1]] for t in TERMS} | {t + " " for t in TERMS}
     weight = F.log((F.col("t") + 0.5) / (toxic + 1)) - F.log((F.col("c") + 0.5) / (clean + 1))
     terms = counts.groupBy("stem").agg(number(1).alias("t"), number(0).alias("c")).withColumn("weight", weight)
-    chosen = terms.where((F.col("t") >= min_docs) & (F.col("weight") > math.log(10))).orderBy(F.desc(F.col("t") * F.col("weight")), F.length("stem"), "stem").limit(10 * max_terms).collect()
+    chosen = terms.where((F.col("t") >= min_docs) & (F.col("weight") > math.log(10))).select("stem", "weight").collect()
     seen = {r.stem: r.weight for r in terms.where(F.col("stem").isin(*known)).collect()}
     weights = {t: seen.get(t[: STEM_LENGTHS[-1]], seen.get(t + " ", 3.0)) for t in TERMS}
 
@@ -161,16 +162,13 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
 
     open_ = [{*r.stems} for r in sample.where("label = 1").select("label", "text").mapInArrow(explain, "label int, stems array<string>").collect()]
     gains = Counter(s for d in open_ for s in d)
-    while gains and len(weights) < max_terms:
+    while gains := Counter({s: n for s, n in gains.items() if n >= min_docs}):
         best = max(gains, key=lambda s: (gains[s] * candidates[s], len(s), s))
-        if gains[best] < min_docs:
-            break
         weights[best] = candidates[best]
         for d in open_:
             if best in d:
                 gains.subtract(d)
                 d.clear()
-        gains = +gains
 
     lexicon = Lexicon(weights)
 

@@ -29,6 +29,17 @@ def test_learns_terms_of_any_language(spark):
     assert all((scores[i] >= 0.5) == y for i, _, y in docs if i % 3 == 0)
 
 
+def test_copies_of_a_long_document_leave_room_for_rarer_terms(spark):
+    """Invented documents: 30 copies of a long toxic one, and five with an insult in an invented language."""
+    r = random.Random(2)
+    word = lambda: "".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=9))
+    long = " ".join(word() for _ in range(1200))
+    texts = [(long, 1)] * 30 + [(f"{word()} krobat {word()}", 1) for _ in range(5)] + [(f"{word()} {word()}", 0) for _ in range(100)]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, (_, y) in enumerate(texts)], "doc_id long, toxic int")
+    assert any(t.startswith("krob") for t in learn_lexicon(docs, labels).weights)
+
+
 @pytest.mark.parametrize(
     "text,hits",
     [
