@@ -150,10 +150,10 @@ def read_record(file: BinaryIO, page_id: int | None) -> Record:
 
 
 def _find_revisits(pages: DataFrame, least: int) -> DataFrame:
-    """Pages (``id``) whose payload is stored with another page (``refers_to``), the one with the largest id."""
-    sized = settle(pages.where(F.octet_length("payload") >= least).select("id", F.sha1("payload").alias("digest")).where("id is not null"))
+    """Pages (``id``, ``digest``) whose payload is stored with another page (``refers_to``), the one with the largest id."""
+    sized = settle(pages.where(F.octet_length("payload") >= least).select("id", "digest").where("id is not null"))
     stored = settle(sized.groupBy("digest").agg(F.max("id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    return sized.join(stored, "digest").where("id != refers_to").select("id", "refers_to").distinct()
+    return sized.join(stored, "digest").where("id != refers_to").select("id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, path: str, *, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", date: str = "1970-01-01T00:00:00Z", least_revisit: int = 1000, level: int = 3) -> None:
@@ -162,12 +162,14 @@ def write_archives(pages: DataFrame, path: str, *, id_col: str = "page_id", url_
     Of pages with equal payloads of ``least_revisit`` bytes or more, the one with
     the largest id is stored in full as ``response``; the others are ``revisit``
     records that refer to it.  A null page is an empty payload.  Pages without an id are
-    always stored in full.  ``date`` is the capture time that the records name.
+    always stored in full.  An id may occur with several payloads; each of them is
+    stored, and a revisit's digest tells which one it means.  ``date`` is the capture time that the records name.
     """
     pages = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), F.encode(F.coalesce(html_col, F.lit("")), "UTF-8").alias("payload"))
+    pages = pages.withColumn("digest", F.sha1("payload"))
     revisits = _find_revisits(pages, least_revisit)
     payload = F.when(F.col("refers_to").isNull(), F.col("payload"))
-    records = pages.join(revisits, "id", "left").select("id", "url", "refers_to", payload.alias("payload"), F.octet_length("payload").cast("long").alias("size"), F.sha1("payload").alias("digest"))
+    records = pages.join(revisits, ["id", "digest"], "left").select("id", "url", "refers_to", payload.alias("payload"), F.octet_length("payload").cast("long").alias("size"), "digest")
 
     def bundle(batches):
         open_ = Bundle(level)

@@ -48,6 +48,14 @@ def test_pages_come_back(spark, monkeypatch, bundle_bytes):
             assert struct.unpack("<I", file.read())[0] == archives.SEEKABLE
 
 
+def test_an_id_with_two_payloads_keeps_both(spark):
+    one, two = "a" * 2000, "b" * 2000
+    path = new_folder(spark, "archives")
+    write_archives(spark.createDataFrame([(1, "u", one), (1, "u", two), (5, "u", one)], "page_id long, url string, html string"), path)
+    rows = read_archives(spark, path).collect()
+    assert sorted((r.page_id, r.refers_to or 0, bytes(r.payload or b"").decode()) for r in rows) == [(1, 0, two), (1, 5, ""), (5, 0, one)]
+
+
 def test_empty_table(spark):
     path = new_folder(spark, "archives")
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
