@@ -12,6 +12,7 @@ where it holds a whole window.  The search is a prefix-filtered set join:
 
 Documents never move between machines.  The items go to the tasks in blocks of
 at most ``BLOCK_WORDS`` words; more items mean more blocks, not larger ones.
+A longer item is cut into pieces that overlap, so that each window is whole in one.
 """
 
 from __future__ import annotations
@@ -187,21 +188,24 @@ def _search(part: pa.RecordBatch, windows: Windows, index: dict[int, Index], ids
     return [pa.array(np.diff(bounds)), _lists(owner[starts], spans, n), _lists(pairs[:, 0], ids.take(pa.array(pairs[:, 1])), n)]
 
 
-def _item_blocks(items: DataFrame, id_col: str, text_col: str, min_words: int) -> Iterator[tuple[list, list[np.ndarray]]]:
-    """Ids and hashed words of the items in blocks of bounded size; at least one block, if only an empty one."""
+def _item_blocks(items: DataFrame, id_col: str, text_col: str, min_words: int, window: int) -> Iterator[tuple[list, list[np.ndarray]]]:
+    """Ids and hashed words of the items, or their pieces, in blocks of bounded size; at least one block, if only an empty one."""
+    longest = max(BLOCK_WORDS, window)
+    step = longest - window + 1
 
     def words(batches):
         for batch in batches:
             for part in text_slices(batch, "text"):
                 hashes, bounds = hashed_words(part.column("text"))
-                lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(hashes.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([part.column("id"), lists], ["id", "words"])
+                for row, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
+                    if b - a >= min_words:
+                        for begin in range(a, max(a, b - window) + 1, step):
+                            piece = pa.array([hashes[begin : min(b, begin + longest)].view(np.int64)], pa.list_(pa.int64()))
+                            yield pa.RecordBatch.from_arrays([part.column("id").slice(row, 1), piece], ["id", "words"])
 
     named = items.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     ids, block, size = [], [], 0
     for r in named.mapInArrow(words, f"id {named.schema['id'].dataType.simpleString()}, words array<long>").toLocalIterator():
-        if len(r.words) < min_words:
-            continue
         if block and size + len(r.words) > BLOCK_WORDS:
             yield ids, block
             ids, block, size = [], [], 0
@@ -228,7 +232,7 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, *, id_col: str =
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     result = source.withColumns({"spans": F.array().cast("array<struct<begin:long,end:long>>"), "items": F.array().cast(f"array<{item_type.simpleString()}>")})
     context = docs.sparkSession.sparkContext
-    for ids, words in _item_blocks(items, item_id_col, item_text_col, min_item_words):
+    for ids, words in _item_blocks(items, item_id_col, item_text_col, min_item_words, window):
         windows = Windows.of(words, window)
         keys = _shingles(windows)
         index = _by_rarest(windows, keys, _count_shingles(docs, text_col, keys))

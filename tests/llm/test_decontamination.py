@@ -65,6 +65,17 @@ def test_equals_brute_force(spark, monkeypatch, window, block_words):
     assert sorted(got, key=repr) == brute_force(DOCS, ITEMS, window)
 
 
+def test_long_items_are_searched_in_pieces(spark, monkeypatch):
+    sizes, shingles = [], decontamination._shingles
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 20)
+    monkeypatch.setattr(decontamination, "_shingles", lambda windows: sizes.append(len(windows.words)) or shingles(windows))
+    item = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(50)]
+    texts = [(i, " ".join(["x", *item[i : i + 4], "y"])) for i in range(47)]
+    rows = find_benchmark_passages(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"), window=4).collect()
+    assert [([tuple(s) for s in r.spans], r["items"]) for r in rows] == [([(1, 5)], [1])] * 47
+    assert max(sizes) <= 20
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame(DOCS, "doc_id long, text string")
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
