@@ -18,6 +18,7 @@ from sensorkit.llm.decontamination import find_benchmark_passages
 from sensorkit.llm.mixing import mix_sources
 from sensorkit.llm.near_duplicates import near_duplicates
 from sensorkit.llm.packing import pack_documents
+from sensorkit.llm.personal_data import BASE_KINDS, find_personal_data
 from sensorkit.llm.quality import document_statistics, fit_quality, score_quality
 from sensorkit.llm.storage import new_folder, settle
 from sensorkit.llm.top_k import top_inner_products
@@ -126,3 +127,12 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines that ten sources or more share."""
     return remove_boilerplate(table(spark, folder, "documents")).select("doc_id", "text", "n_lines", "n_removed")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, how much personal data of the base kinds it has, and the places of all of it."""
+    found = find_personal_data(table(spark, folder, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
+    return found.select("doc_id", *map(count, BASE_KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
