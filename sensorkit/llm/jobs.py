@@ -20,6 +20,7 @@ from sensorkit.llm.near_duplicates import near_duplicates
 from sensorkit.llm.packing import pack_documents
 from sensorkit.llm.personal_data import BASE_KINDS, find_personal_data
 from sensorkit.llm.quality import document_statistics, fit_quality, score_quality
+from sensorkit.llm.repetition import find_repetition
 from sensorkit.llm.storage import new_folder, settle
 from sensorkit.llm.top_k import top_inner_products
 from sensorkit.llm.toxicity import learn_lexicon, score_toxicity
@@ -136,3 +137,14 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
     return found.select("doc_id", *map(count, BASE_KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def repetition_digests(docs: DataFrame) -> DataFrame:
+    """For each document, its number of runs, the longest one, and digests of all runs and of the text without repeats."""
+    found = find_repetition(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", *(r[c].cast("string") for c in ("start", "length", "period"))), F.lit("\n"))), "")
+    return found.select("doc_id", "runs", "collapsed", longest.alias("longest"), lines.alias("lines")).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length", (-F.col("longest.period")).alias("period"),
+        F.floor(F.lit(1000) * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"), F.sha2("lines", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
