@@ -21,6 +21,7 @@ from sensorkit.llm.packing import pack_documents
 from sensorkit.llm.personal_data import BASE_KINDS, find_personal_data
 from sensorkit.llm.quality import document_statistics, fit_quality, score_quality
 from sensorkit.llm.repetition import find_repetition
+from sensorkit.llm.spelling import count_words, spelling_variants
 from sensorkit.llm.storage import new_folder, settle
 from sensorkit.llm.top_k import top_inner_products
 from sensorkit.llm.toxicity import learn_lexicon, score_toxicity
@@ -148,3 +149,9 @@ def repetition_digests(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length", (-F.col("longest.period")).alias("period"),
         F.floor(F.lit(1000) * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"), F.sha2("lines", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def word_forms(docs: DataFrame) -> DataFrame:
+    """Words of five letters or more that occur three times or more, with the frequent forms that they are one letter from."""
+    counts = count_words(docs).where((F.length("word") >= 5) & (F.col("n") >= 3))
+    return spelling_variants(counts).select("word", "form", "root", "n", "n_near", "form_n")
