@@ -24,17 +24,18 @@ from pyspark.sql import functions as F
 
 from sensorkit.llm.cells import by_cell, rows_of_cells
 from sensorkit.llm.storage import if_small, settle
-from sensorkit.llm.words import BASE, mix
+from sensorkit.llm.words import BASE, mix, powers
 
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 #: Letters belong to groups by their code; a word's vector is its length and its number of letters of each group.
 GROUPS = 12
 CELL_WORDS = 50_000
-LEAF_WORDS = 48
+LEAF_WORDS = 96
 #: Distinct words that a task counts before it passes them on.
-COUNTED_WORDS = 500_000
-COMPARED_BYTES = 1 << 23
+COUNTED_WORDS = 100_000
+#: Pairs or letters that are compared at once.
+COMPARED = 1 << 21
 
 
 def letter_runs(text: str) -> list[str]:
@@ -72,36 +73,48 @@ class Words:
         counts = np.bincount(owner + self.letters % GROUPS, minlength=len(words) * GROUPS)
         self.vectors = np.concatenate([self.lengths[:, None], counts.reshape(-1, GROUPS)], axis=1).astype(np.int32)
 
-    def matrix(self, which: np.ndarray, length: int) -> np.ndarray:
-        """Letters of words that all have this length."""
-        return self.letters[self.starts[which][:, None] + np.arange(length)]
+    def matrix(self, which: np.ndarray, length: int, begin: int = 0) -> np.ndarray:
+        """``length`` letters from ``begin`` on of each of these words."""
+        return self.letters[self.starts[which][:, None] + np.arange(begin, begin + length)]
 
 
-def _one_more(long: np.ndarray, short: np.ndarray) -> np.ndarray:
-    """Whether leaving one letter out of the long word gives the short one, by broadcasting over all axes but the last."""
-    width = short.shape[-1]
-    before = np.logical_and.accumulate(long[..., :-1] == short, axis=-1).sum(axis=-1)
-    after = np.logical_and.accumulate((long[..., 1:] == short)[..., ::-1], axis=-1).sum(axis=-1)
-    return before + after >= width
+def _one_apart(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether words in the same row differ by exactly one letter; the lengths of the two sides differ by one at most."""
+    if one.shape[1] == other.shape[1]:
+        return (one != other).sum(axis=1) == 1
+    long, short = (one, other) if one.shape[1] > other.shape[1] else (other, one)
+    before = np.logical_and.accumulate(long[:, :-1] == short, axis=1).sum(axis=1)
+    after = np.logical_and.accumulate((long[:, 1:] == short)[:, ::-1], axis=1).sum(axis=1)
+    return before + after >= short.shape[1]
 
 
 def near(words: Words, a: np.ndarray, b: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of a word of ``a`` and one of ``b`` that differ by exactly one letter; ``b``'s words have the same length."""
+    """Pairs of a word of ``a`` and one of ``b`` that differ by exactly one letter; ``b``'s words have the same length.
+
+    Such words have the first or the last half in common, so only those are compared letter by letter.
+    """
     length = int(words.lengths[b[0]])
-    width = max(1, COMPARED_BYTES // (length + 1))
-    for low in range(0, len(b), width):
-        others = words.matrix(b[low : low + width], length)[None]
-        for more in (-1, 0, 1):
-            same = a[words.lengths[a] == length + more]
-            step = max(1, width // others.shape[1])
-            for first in range(0, len(same), step):
-                letters = words.matrix(same[first : first + step], length + more)[:, None]
-                if more:
-                    fits = _one_more(letters, others) if more > 0 else _one_more(others, letters)
-                else:
-                    fits = (letters != others).sum(axis=-1) == 1
-                x, y = np.nonzero(fits)
-                yield same[first + x], b[low + y]
+    half = max(0, length - 1) // 2
+    weights = powers(BASE, half) if half else np.zeros(0, np.uint64)
+
+    def halves(part: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        return words.matrix(part, half) @ weights, words.matrix(part, half, size - half) @ weights
+
+    rows = max(1, COMPARED // (length + 1))
+    for low in range(0, len(b), rows):
+        others = b[low : low + rows]
+        first, last = halves(others, length)
+        for size in (length - 1, length, length + 1):
+            same = a[words.lengths[a] == size]
+            step = max(1, min(rows, COMPARED // len(others)))
+            for begin in range(0, len(same), step):
+                part = same[begin : begin + step]
+                own_first, own_last = halves(part, size)
+                x, y = np.nonzero((own_first[:, None] == first) | (own_last[:, None] == last))
+                for k in range(0, len(x), rows):
+                    p, q = part[x[k : k + rows]], others[y[k : k + rows]]
+                    fits = _one_apart(words.matrix(p, size), words.matrix(q, length))
+                    yield p[fits], q[fits]
 
 
 def _spend(surplus: np.ndarray, deficit: np.ndarray, difference: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
