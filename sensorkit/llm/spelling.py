@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorkit.llm.cells import by_cell, rows_of_cells
-from sensorkit.llm.storage import if_small, settle
+from sensorkit.llm.storage import settle
 from sensorkit.llm.words import BASE, mix, powers
 
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
@@ -210,7 +210,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     """Follow each word's form to the last one; every pass doubles the steps taken."""
     roots = settle(forms.select("word", F.col("form").alias("root")))
     while True:
-        on = if_small(roots.select(F.col("word").alias("root"), F.col("root").alias("further")))
+        on = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
         roots = settle(roots.join(on, "root", "left").select("word", F.coalesce("further", "root").alias("root"), "further"))
         if roots.where("further is not null").isEmpty():
             return roots.select("word", "root")
@@ -239,5 +239,4 @@ def spelling_variants(counts: DataFrame, *, ratio: float = 2.0) -> DataFrame:
     found = told.groupBy("word").agg(F.first("n").alias("n"), F.sum("n_near").alias("n_near"), best.alias("best"))
     form = F.when(-F.col("best.less") >= ratio * F.col("n"), F.struct("best.form", (-F.col("best.less")).alias("form_n")))
     found = settle(found.withColumn("best", form).select("word", "n", "n_near", "best.form", "best.form_n"))
-    roots = if_small(_roots(found.where("form is not null")))
-    return found.join(roots, "word", "left").withColumn("root", F.coalesce("root", "word"))
+    return found.join(_roots(found.where("form is not null")), "word", "left").withColumn("root", F.coalesce("root", "word"))
