@@ -1,7 +1,7 @@
 """Small file-system helpers on Hadoop's FileSystem API.
 
 They work for every scheme the cluster is configured for (HDFS, object
-stores, local files) and only ever inspect metadata or read a first line.
+stores, local files) and only handle metadata and single lines.
 """
 
 from __future__ import annotations
@@ -47,6 +47,25 @@ def list_files(spark: SparkSession, root: str, suffix: str) -> list[str]:
     return sorted(out)
 
 
+def list_folders(spark: SparkSession, root: str) -> list[str]:
+    """Folders right under ``root``, as URIs."""
+    fs, hpath = _fs_and_path(spark, root)
+    return sorted(str(s.getPath().toUri().toString()) for s in fs.listStatus(hpath) if s.isDirectory()) if fs.exists(hpath) else []
+
+
+def write_line(spark: SparkSession, path: str, line: str) -> None:
+    """Create a file of one line, which appears under its name only when it is complete."""
+    fs, hpath = _fs_and_path(spark, path)
+    unfinished = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath.getParent(), f"_{hpath.getName()}")
+    stream = fs.create(unfinished, True)
+    try:
+        stream.write(f"{line}\n".encode())
+    finally:
+        stream.close()
+    if not fs.rename(unfinished, hpath):
+        raise FileExistsError(path)
+
+
 def first_line(spark: SparkSession, path: str) -> str | None:
     """First line of a (possibly compressed) text file, decoded as UTF-8."""
     jvm = spark.sparkContext._jvm

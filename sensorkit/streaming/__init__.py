@@ -1,12 +1,8 @@
 """Continuously updated and incremental versions of the features.
 
-New export files are merged into durable, date-partitioned tables kept in a
-state folder on shared storage: the readings (or reading keys) seen so far,
-and the feature results.  A merge rewrites only the date partitions its
-readings touch, recomputing them from the stored readings, so running the
-same input twice changes nothing and deliveries may arrive in any order,
-late or repeated.  The streaming jobs drive the merges from Structured
-Streaming file sources with ``foreachBatch``; the source's checkpoint
-records which files were processed, so a restarted job resumes where it
-stopped.
+Structured Streaming queries take in new export files, keep the readings seen so far
+in their state store, and add what changed to the stored results as batches.  Their
+checkpoints record which files were processed, so a restarted job resumes where it
+stopped, and running the same input twice changes nothing.  Deliveries may arrive in any
+order, late or repeated.  Incremental jobs hand their readings to the same queries.
 """

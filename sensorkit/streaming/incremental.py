@@ -1,10 +1,9 @@
 """Batch merge of one delivery of step files into a stored daily steps table.
 
 ``merge_step_delivery`` is run once per delivery (a set of export files, in
-either layout).  It shares the merge of the streaming job: new reading keys
-are added to ``state_dir/keys`` and the daily totals of the dates the
-delivery touches are rewritten from the stored keys, so a repeated delivery
-changes nothing and deliveries may come in any order.
+either layout).  It shares the merge of the streaming job: readings that were
+merged before are dropped, and the sums of the others are added to the stored
+totals.  So a repeated delivery changes nothing and deliveries may come in any order.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ def merge_step_delivery(
     current_files: Sequence[str] = (),
     legacy_files: Sequence[str] = (),
 ) -> int:
-    """Merge the delivery's Parquet files; returns the number of new reading keys."""
+    """Merge the delivery's Parquet files; returns the number of readings not seen before."""
     readings = read_step_tables(spark, list(current_files) or None, list(legacy_files) or None)
     return merge_step_readings(spark, readings, state_dir, "day")
 

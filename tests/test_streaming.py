@@ -1,11 +1,13 @@
 import os
 
-import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sensorkit.plans import battery, steps
+from sensorkit.sources import fs
 from sensorkit.sources.layout import read_variable
-from sensorkit.streaming import store
+from sensorkit.sources.tables import read_battery_table
+from sensorkit.streaming.batches import add_batch, read_batches, superseded_folders
 from sensorkit.streaming.charging import read_charging_result, start_charging_stream
 from sensorkit.streaming.incremental import merge_step_delivery, read_daily_steps
 from sensorkit.streaming.steps import read_step_result, start_step_count_stream
@@ -64,7 +66,6 @@ def test_incremental_upsert_any_order_and_rerun(spark, workdir):
     before = _as_set(read_daily_steps(spark, state))
     assert merge_step_delivery(spark, state, [a], [c]) == 0
     assert _as_set(read_daily_steps(spark, state)) == before == expected
-    assert pq.read_table(f"{state}/keys_day").num_rows > 0
 
 
 def test_charging_merge_of_many_files_and_after_a_stop(spark, workdir, monkeypatch):
@@ -74,21 +75,51 @@ def test_charging_merge_of_many_files_and_after_a_stop(spark, workdir, monkeypat
     os.makedirs(inbox)
     for i in range(300):
         write_battery(f"{inbox}/d{i:03d}.parquet", golden.BATTERY[i : i + 1] or golden.BATTERY[:1])
-    real = store.append
+    real = fs.write_line
 
-    def stop(df, path):
-        real(df, path)
+    def stop(*args):
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr(store, "append", stop)
-    with pytest.raises(Exception, match="stopped"):
-        start_charging_stream(spark, inbox, f"{workdir}/state").awaitTermination()
-    monkeypatch.setattr(store, "append", real)
+    for before in (True, False):  # the result is written but not published; then it is published, but progress isn't
+        monkeypatch.setattr(fs, "write_line", stop if before else lambda *args: (real(*args), stop()))
+        with pytest.raises(Exception, match="stopped"):
+            start_charging_stream(spark, inbox, f"{workdir}/state").awaitTermination()
+    monkeypatch.setattr(fs, "write_line", real)
     start_charging_stream(spark, inbox, f"{workdir}/state").awaitTermination()
     assert _as_set(read_charging_result(spark, f"{workdir}/state")) == expected
 
 
-def test_rows_of_many_tasks_give_few_files_per_date(spark, workdir):
-    rows = spark.range(0, 2000, 1, 8).selectExpr("id", "date_add(date'2024-01-01', cast(id % 10 as int)) as date")
-    store.append(rows, f"{workdir}/table")
-    assert sum(len([f for f in files if f.endswith(".parquet")]) for _, _, files in os.walk(f"{workdir}/table")) == 10
+def test_readings_far_in_the_future_do_not_stop_merges(spark, workdir):
+    """Times sent in milliseconds fall into the year 56791."""
+    os.makedirs(f"{workdir}/in")
+    late = [("u1", 1.73e12, 0.5, "CHARGING"), ("u1", 1.73e12 + 60, 0.5, "FULL")]
+    write_battery(f"{workdir}/in/a.parquet", [*golden.BATTERY, *late])
+    table = read_battery_table(spark, f"{workdir}/in/a.parquet")
+    start_charging_stream(spark, f"{workdir}/in", f"{workdir}/state").awaitTermination()
+    as_text = lambda df: _as_set(df.withColumn("date", F.col("date").cast("string")))
+    assert as_text(read_charging_result(spark, f"{workdir}/state")) == as_text(battery.phone_battery_charging_duration(table))
+
+
+def test_many_batches_leave_few_folders_that_readers_can_use_meanwhile(spark, workdir):
+    path, schema = f"{workdir}/table", "k bigint, n bigint"
+    total = lambda df: df.groupBy("k").agg(F.sum("n").alias("n"))
+    opened = None
+    for number in range(30):
+        rows = spark.range(3).selectExpr("id as k", "1L as n")
+        add_batch(rows, path, number, schema, total)
+        add_batch(rows, path, number, schema, total)  # a repeated batch counts once
+        if number == 2:
+            opened = read_batches(spark, path, schema)
+    assert {tuple(r) for r in total(read_batches(spark, path, schema)).collect()} == {(k, 30) for k in range(3)}
+    assert {tuple(r) for r in total(opened).collect()} == {(k, 3) for k in range(3)}
+    folders = len(fs.list_folders(spark, path)) - 1
+    assert folders - len(superseded_folders(spark, path)) == 6  # 16 + 3 * 4 + 2
+
+
+def test_a_late_reading_reads_no_stored_readings(spark, workdir):
+    a = write_steps(f"{workdir}/a.parquet", golden.STEPS)
+    merge_step_delivery(spark, f"{workdir}/state", [a])
+    arrived = f"{workdir}/state/_arrived_day"
+    for name in os.listdir(arrived):  # what was handed over before is never read again
+        os.truncate(f"{arrived}/{name}", 0)
+    assert merge_step_delivery(spark, f"{workdir}/state", [a]) == 0
