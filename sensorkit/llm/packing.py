@@ -9,6 +9,7 @@ row that still has room.  A segment tree over the free lengths finds that row.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import cache
 from pathlib import Path
@@ -23,6 +24,10 @@ from pyspark.sql import functions as F
 #: How the rank files' vocabularies split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Longer runs of white space are cut before encoding: the splitter's stack doesn't hold a million blanks.
+LONG_BLANKS = re.compile(r"(?<!\s)\s{10000,}+")
+BLANKS = 10_000
+
 PACKED = "matrix_id long, n_rows int, ids binary, cu_seqlens array<int>, position_resets array<int>, doc_ids array<long>, doc_offsets array<long>"
 
 
@@ -33,6 +38,12 @@ def tokenizer(ranks: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(Path(ranks).stem, pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Token ids that decode to exactly this text, however long it or its white space is."""
+    cuts = [0, *(at for run in LONG_BLANKS.finditer(text) for at in range(run.start() + BLANKS, run.end(), BLANKS)), len(text)] if len(text) > BLANKS else [0, len(text)]
+    return [token for a, b in zip(cuts[:-1], cuts[1:]) for token in encoding.encode_ordinary(text[a:b])]
+
+
 class FreeRows:
     """Open rows by free length, with a segment tree that counts them."""
 
@@ -117,12 +128,14 @@ def pack_documents(docs: DataFrame, ranks: str, *, id_col: str = "doc_id", text_
 
     ``ranks`` is a rank file that every executor can open.  The end token, also
     the padding, is the first id after the vocabulary.  A null or empty text is
-    an end token only.  Repeated rows are packed again; other columns are ignored.
+    an end token only.  Repeated rows are packed again; other columns are ignored; an
+    empty table gives no matrices.  Documents are packed near each other as they come,
+    block by block, so the table's order holds at that scale.
     """
 
     def pack(batches):
-        encode = tokenizer(ranks)
-        end = encode.max_token_value + 1
+        encoding = tokenizer(ranks)
+        end = encoding.max_token_value + 1
         kind = np.uint16 if end < 1 << 16 else np.uint32
         block, size, number = [], 0, TaskContext.get().partitionId() << 33
 
@@ -134,7 +147,7 @@ def pack_documents(docs: DataFrame, ranks: str, *, id_col: str = "doc_id", text_
 
         for batch in batches:
             for doc_id, text in zip(batch.column("id").to_pylist(), batch.column("text")):
-                tokens = np.array([*encode.encode_ordinary(text.as_py() or ""), end], kind)
+                tokens = np.array([*encode(encoding, text.as_py() or ""), end], kind)
                 block.append((doc_id, tokens))
                 size += len(tokens)
                 if size >= block_tokens:

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from sensorkit.llm.packing import best_fit_decreasing, pack_documents, tokenizer
+from sensorkit.llm.packing import best_fit_decreasing, encode, pack_documents, tokenizer
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 DOCS = [(1, "Hello, world"), (2, None), (3, ""), (4, "long text " * 9000), (5, "<|endoftext|> ünï"), (6, "a b c"), (6, "a b c"), (None, "no id"), *((i, f"text {i} " * (i % 60)) for i in range(10, 400))]
@@ -65,3 +65,15 @@ def split_at_end(ids):
 
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), RANKS).count() == 0
+
+
+@pytest.mark.parametrize("text", [" " * 1_000_000, "a" + "\n" * 1_000_000 + "b", "x " + "\u3000" * 25_000 + " y" + " " * 9_999 + "z", " " * 20_000, "\t" * 20_001 + "é"])
+def test_very_long_white_space_comes_back(text):
+    encoding = tokenizer(RANKS)
+    assert encoding.decode(encode(encoding, text)) == text
+
+
+@given(st.text(st.sampled_from(" \n\tab\x1cé")))
+def test_other_texts_are_encoded_as_usual(text):
+    encoding = tokenizer(RANKS)
+    assert encode(encoding, text) == encoding.encode_ordinary(text)

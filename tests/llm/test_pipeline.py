@@ -1,5 +1,7 @@
 import os
 
+from collections import Counter
+
 import corpus_pipeline
 from sensorkit.llm.jobs import table
 from sensorkit.llm.storage import new_folder
@@ -30,3 +32,18 @@ def test_stages_take_odd_rows(spark, data_root):
         assert {tuple(r) for r in kept.collect()} <= {tuple(r) for r in docs.collect()}, name
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
     assert {i for r in packed for i in r.doc_ids if i} == {r.doc_id for r in docs.collect() if r.doc_id}
+
+
+def test_packed_rows_follow_the_mix(spark):
+    """Every stretch of the packed rows holds the sources by their weights of 5, 2 and 1."""
+    rows = [(i, "word " * 200, "en", "abc"[i % 3], 1000) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").repartition(5)
+    path = new_folder(spark, "stage")
+    corpus_pipeline.mix_by_source(spark, docs, "").write.parquet(path)
+    packed = corpus_pipeline.pack_token_ids(spark, spark.read.parquet(path), "")
+    order = [i for r in sorted(packed.collect(), key=lambda r: r.matrix_id) for i, at in zip(r.doc_ids, r.doc_offsets) if at == 0]
+    whole = Counter("abc"[i % 3] for i in order)
+    assert whole["a"] > whole["b"] > whole["c"] > 0
+    for begin in range(0, len(order) - 500, 500):
+        part = Counter("abc"[i % 3] for i in order[begin : begin + 500])
+        assert all(abs(part[s] / 500 - whole[s] / len(order)) < 0.06 for s in "abc"), (begin, part)
