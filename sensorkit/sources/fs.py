@@ -53,6 +53,15 @@ def list_folders(spark: SparkSession, root: str) -> list[str]:
     return sorted(str(s.getPath().toUri().toString()) for s in fs.listStatus(hpath) if s.isDirectory()) if fs.exists(hpath) else []
 
 
+def move(spark: SparkSession, path: str, to: str) -> None:
+    """Rename a file or folder; missing parents of ``to`` are created."""
+    fs, hpath = _fs_and_path(spark, path)
+    _, hto = _fs_and_path(spark, to)
+    fs.mkdirs(hto.getParent())
+    if not fs.rename(hpath, hto):
+        raise OSError(f"{path} could not be moved to {to}")
+
+
 def write_line(spark: SparkSession, path: str, line: str) -> None:
     """Create a file of one line, which appears under its name only when it is complete."""
     fs, hpath = _fs_and_path(spark, path)

@@ -3,6 +3,7 @@ import gzip
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from sensorkit.plans import jobs
 from sensorkit.plans.examples import custom_feature_run
@@ -107,6 +108,32 @@ def test_database_export_replaces_rows(spark, source, workdir):
     assert types["steps"] == "bigint" and types["date"] == "date"
 
 
+def _failing(df):
+    """Rows that arrive until one of them stops the run."""
+    last = F.when(F.col("steps") == 2999, F.raise_error(F.lit("stopped"))).otherwise(F.col("steps"))
+    return df.withColumn("steps", last.cast("long"))
+
+
+def test_a_stopped_run_leaves_the_old_result(spark, workdir):
+    rows = spark.range(3000).selectExpr("cast(id as string) user_id", "date'2024-01-01' date", "id steps")
+    folder, url = f"{workdir}/out/steps", f"jdbc:derby:{workdir}/swap;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver", "batchsize": "100"}
+    csv = lambda: sinks.read_csv_result(spark, folder, jobs.STEPS_PER_DAY_SCHEMA).agg(F.count("*"), F.sum("steps")).first()
+    table = lambda: sinks.read_jdbc_table(spark, url, "steps", props).agg(F.count("*"), F.sum("steps")).first()
+    old = rows.limit(50)
+    sinks.write_csv_result(old, folder)
+    sinks.write_jdbc_table(old, url, "steps", props)
+    before = csv()
+    assert table() == before
+    with pytest.raises(Exception, match="stopped"):
+        sinks.write_csv_result(_failing(rows), folder, overwrite=True)
+    with pytest.raises(Exception, match="stopped"):
+        sinks.write_jdbc_table(_failing(rows), url, "steps", props)
+    assert csv() == table() == before
+    assert sinks.write_csv_result(rows, folder, overwrite=True) == sinks.write_jdbc_table(rows, url, "steps", props) == 3000
+    assert csv() == table() == (3000, 2999 * 1500)
+
+
 def test_custom_feature_runs_through_same_path(spark, source, workdir):
     got = _rows(custom_feature_run(spark, source, target=f"{workdir}/custom"))
     assert got == {"daily_steps_by_participant": 7}
