@@ -44,8 +44,11 @@ def partition_by_user_bucket(
     """Add the time bucket and hash-partition on ``(user, bucket)``.
 
     All later per-user work (dedup, gaps, positions) runs inside this one
-    partitioning.
+    partitioning.  Readings that have the bucket already come from a table that
+    is stored this way and stay where they are.
     """
+    if BUCKET in df.columns:
+        return df
     return df.withColumn(BUCKET, time_bucket(time, bucket_us)).repartition(user, BUCKET)
 
 

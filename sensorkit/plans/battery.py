@@ -47,7 +47,7 @@ def _boundary_rows(readings: DataFrame) -> DataFrame:
     # Per-bucket first and last times are the same before and after dedup, so
     # the small boundary table is aggregated from the unshuffled readings:
     # Spark combines it map-side and shuffles one row per (user, bucket).
-    return drop_unkeyed(readings).select("user_id", "ts_us")
+    return drop_unkeyed(readings).select("user_id", "ts_us", *[c for c in readings.columns if c == BUCKET])
 
 
 def _dedup(part: DataFrame) -> DataFrame:
