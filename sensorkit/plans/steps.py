@@ -15,6 +15,8 @@ partially aggregated before their own small shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,9 +92,23 @@ def daily_steps_body(readings: "pd.DataFrame") -> "pd.DataFrame":
     )
 
 
+def daily_steps_in_batches(history: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``daily_steps_body`` for a participant's readings in time order, a batch at a time."""
+    last = None
+    for readings in history:
+        days = daily_steps_body(readings)
+        if last is not None and len(days) and days["date"].iloc[0] == last["date"].iloc[0]:
+            days.loc[days.index[0], "steps"] += last["steps"].iloc[0]
+        elif last is not None:
+            yield last
+        yield days.iloc[:-1]
+        last = days.iloc[-1:]
+    if last is not None:
+        yield last
+
+
 def step_count_per_day_per_user_function(readings: DataFrame) -> DataFrame:
-    """Daily steps computed by ``daily_steps_body`` on each user's whole cleaned history."""
-    from sensorkit.operators.per_user import apply_per_user
+    """Daily steps computed by a pandas function on each user's whole cleaned history, however long."""
+    from sensorkit.operators.per_user import apply_per_user_in_batches
 
-    cleaned = step_readings_dedup(readings)
-    return apply_per_user(cleaned, daily_steps_body, DAILY_STEPS_SCHEMA)
+    return apply_per_user_in_batches(step_readings_dedup(readings), daily_steps_in_batches, DAILY_STEPS_SCHEMA, ["ts"])

@@ -1,6 +1,8 @@
+import pandas as pd
 import pytest
 
 from sensorkit.operators import DEFAULT_BUCKET_US
+from sensorkit.operators.per_user import apply_per_user_in_batches
 from sensorkit.plans import battery, quality, steps
 from sensorkit.sources.layout import read_variable
 from tests import golden
@@ -87,6 +89,34 @@ def test_per_user_function_matches(spark, source):
     assert got == golden.STEPS_PER_DAY
 
 
+def test_a_long_history_comes_in_batches_and_in_order(spark):
+    def body(history):
+        sizes, last = [], -1
+        for rows in history:
+            assert rows["t"].is_monotonic_increasing and rows["t"].iloc[0] > last
+            sizes.append(len(rows))
+            last = rows["t"].iloc[-1]
+        yield pd.DataFrame({"user_id": [rows["user_id"].iloc[0]], "rows": [sum(sizes)], "largest": [max(sizes)]})
+
+    rows = spark.range(5000, numPartitions=7).selectExpr("if(id % 5 = 0, 'b', if(id = 1, null, 'a')) as user_id", "4999 - id as t")
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 100)
+    try:
+        found = apply_per_user_in_batches(rows, body, "user_id string, rows long, largest long", ["t"]).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert {tuple(r) for r in found} == {("a", 3999, 100), ("b", 1000, 100)}
+
+
+def test_daily_steps_over_batches():
+    days = ["2024-01-01", "2024-01-01", "2024-01-02", "2024-01-04", "2024-01-04"]
+    history = pd.DataFrame({"user_id": "u", "ts": pd.to_datetime(days), "steps": [1.0, None, None, 5, 6]})
+    for size in range(1, 6):
+        found = pd.concat(steps.daily_steps_in_batches(history[k : k + size] for k in range(0, 5, size)))
+        assert [*zip(map(str, found["date"]), found["steps"])] == [("2024-01-01", 1), ("2024-01-02", 0), ("2024-01-04", 11)]
+
+
 def test_step_scan_parsing(spark, source):
     rows = [r for r in _steps(spark, source).collect() if r.layout == "legacy"]
     parsed = {r.user_id + ":" + str(r.seq): r.steps for r in rows}
