@@ -6,16 +6,22 @@ stores, local files) and only handle metadata and single lines.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
-def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hpath
+def _fs_and_path(spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
+    """File system and path; ``options`` are Hadoop settings for this use only."""
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop, spark.sparkContext._jsc.hadoopConfiguration()
+    hpath = hadoop.fs.Path(path)
+    if not options:
+        return hpath.getFileSystem(conf), hpath
+    conf = hadoop.conf.Configuration(conf)
+    for key, value in options.items():
+        conf.set(key, value)
+    return hadoop.fs.FileSystem.newInstance(hpath.toUri(), conf), hpath
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -23,14 +29,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def list_files(spark: SparkSession, root: str, suffix: str) -> list[str]:
+def list_files(spark: SparkSession, root: str, suffix: str, options: Mapping[str, str] | None = None) -> list[str]:
     """All files under ``root`` (recursively) whose name ends with ``suffix``.
 
     Hidden names (starting with ``_`` or ``.``) are skipped, as Spark's
     readers skip them.  Returned as URIs, the way ``_metadata.file_path``
     spells them.
     """
-    fs, hpath = _fs_and_path(spark, root)
+    fs, hpath = _fs_and_path(spark, root, options)
     out = []
     if not fs.exists(hpath):
         return out
@@ -75,10 +81,10 @@ def write_line(spark: SparkSession, path: str, line: str) -> None:
         raise FileExistsError(path)
 
 
-def first_line(spark: SparkSession, path: str) -> str | None:
+def first_line(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> str | None:
     """First line of a (possibly compressed) text file, decoded as UTF-8."""
     jvm = spark.sparkContext._jvm
-    fs, hpath = _fs_and_path(spark, unquote(path))
+    fs, hpath = _fs_and_path(spark, unquote(path), options)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(hpath)
     raw = fs.open(hpath)

@@ -4,9 +4,9 @@ Unpacking and parsing exports is the dearest part of reading them, so runs that
 come back to the same exports read these tables instead.  A store holds, for
 each variable,
 
-``<variable>/kind=reading``   typed readings with their file and place in it;
+``<variable>/kind=reading``   typed readings with their file and a number that grows along it;
 ``<variable>/kind=damaged``   records with fewer or more fields than their
-                              file's header: raw text, file and place.
+                              file's header: raw text, file and number.
 
 ``ingest_exports`` stores the files that are not in the store yet, each
 unpacked once, and enters them in ``files`` at the end.  So it can be repeated
@@ -49,7 +49,7 @@ def _records(spark: SparkSession, variable: str, files: list[str]) -> DataFrame:
 def ingest_exports(spark: SparkSession, source: str, target: str) -> int:
     """Store the new export files under ``<source>/<variable>``; returns their number."""
     log_path = f"{target}/files"
-    fresh = file_log.new_exports(spark, source, list(_READINGS), file_log.logged(spark, log_path))
+    fresh = file_log.new_exports(spark, source, list(_READINGS), log_path)
     run = uuid.uuid4().hex
     for variable, files in fresh.items():
         records = _records(spark, variable, files).withColumn("run", F.lit(run))
@@ -61,12 +61,12 @@ def ingest_exports(spark: SparkSession, source: str, target: str) -> int:
 
 def _stored(spark: SparkSession, target: str, variable: str, kind: str, schema: str) -> tuple[DataFrame, list[str]]:
     """A stored table's rows from finished runs, and the variable's files."""
-    entries = [e for e in file_log.logged(spark, f"{target}/files") if e.variable == variable]
-    if not entries:
+    entries = file_log.logged(spark, f"{target}/files").where(F.col("variable") == variable)
+    if entries.isEmpty():
         raise FileNotFoundError(f"no stored exports of {variable} under {target}")
     path = f"{target}/{variable}/kind={kind}"
     found = spark.read.schema(schema).parquet(path) if fs.exists(spark, path) else spark.createDataFrame([], schema)
-    return found.where(F.col("run").isin(sorted({e.run for e in entries}))), [e.file for e in entries]
+    return found.join(entries.select("run").distinct(), "run", "left_semi"), [e.file for e in entries.select("file").collect()]
 
 
 def read_stored_variable(spark: SparkSession, target: str, variable: str) -> DataFrame:

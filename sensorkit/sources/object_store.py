@@ -3,8 +3,8 @@
 Bucket, prefix, region, endpoint and credentials are settings handed in by
 the caller (for instance from the deployment's configuration), never
 written in code.  They are passed to Hadoop's S3A connector as per-bucket
-options of this read only, so other buckets keep their own settings.  The
-connector jar must be on the cluster's classpath.  Only objects under the
+options of this read only: nothing stays in the session, and other buckets keep
+their own settings.  The connector jar must be on the cluster's classpath.  Only objects under the
 prefix are listed and read, in key order.
 """
 
@@ -48,21 +48,14 @@ class ObjectStoreSettings:
         return {f"{base}.{k}": v for k, v in opts.items() if v}
 
 
-def apply_settings(spark: SparkSession, settings: ObjectStoreSettings) -> None:
-    """Register the bucket's settings with the session's Hadoop configuration."""
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for key, value in settings.hadoop_options().items():
-        conf.set(key, value)
-
-
 def read_battery_from_store(spark: SparkSession, settings: ObjectStoreSettings, fmt: str = "parquet") -> DataFrame:
     """Typed battery readings (plus ``ts_us``) from every export object under the prefix.
 
     ``fmt`` is ``parquet`` for Parquet exports or ``csv`` for gzip CSV exports.
     """
-    apply_settings(spark, settings)
+    options = settings.hadoop_options()
     if fmt == "parquet":
-        return read_battery_table(spark, settings.uri, recursive=True)
+        return read_battery_table(spark, settings.uri, recursive=True, options=options)
     if fmt == "csv":
-        return read_battery_csv(spark, settings.uri)
+        return read_battery_csv(spark, settings.uri, options)
     raise ValueError(f"unknown export format {fmt!r}")

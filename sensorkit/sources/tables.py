@@ -9,7 +9,7 @@ reading time in microseconds, which the operators compute with.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +37,8 @@ def _paths(path: PathLike) -> list[str]:
     return [path] if isinstance(path, str) else list(path)
 
 
-def _scan_parquet(spark: SparkSession, path: PathLike, schema, recursive: bool = False) -> DataFrame:
-    reader = spark.read.schema(schema)
+def _scan_parquet(spark: SparkSession, path: PathLike, schema, recursive: bool = False, options: Mapping[str, str] | None = None) -> DataFrame:
+    reader = spark.read.schema(schema).options(**(options or {}))
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     raw = reader.parquet(*_paths(path))
@@ -95,13 +95,14 @@ def typed_steps_legacy(raw: DataFrame) -> DataFrame:
     )
 
 
-def read_battery_table(spark: SparkSession, path: PathLike, recursive: bool = False) -> DataFrame:
+def read_battery_table(spark: SparkSession, path: PathLike, recursive: bool = False, options: Mapping[str, str] | None = None) -> DataFrame:
     """Battery readings from Parquet export files.
 
     Columns: the typed battery columns (``BATTERY_READINGS``) and ``ts_us``.
-    With ``recursive`` every Parquet file below the path is read.
+    With ``recursive`` every Parquet file below the path is read.  ``options``
+    are Hadoop settings for this read only.
     """
-    scan = _scan_parquet(spark, path, BATTERY_RAW, recursive)
+    scan = _scan_parquet(spark, path, BATTERY_RAW, recursive, options)
     return typed_battery(scan).select(*BATTERY_COLUMNS, "ts_us")
 
 
