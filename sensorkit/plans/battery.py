@@ -56,9 +56,14 @@ def _dedup(part: DataFrame) -> DataFrame:
     return first_copy_wins(part, ["user_id", BUCKET, "ts_us", "battery_level"])
 
 
+def kept_by_bucket(readings: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+    """Kept battery readings in their (user, time bucket) partitioning, with the bucket."""
+    return _dedup(_partitioned(readings, bucket_us))
+
+
 def dedup_battery(readings: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
     """Kept battery readings: user_id, ts, battery_level, status, is_plugged, seq, ts_us."""
-    kept = _dedup(_partitioned(readings, bucket_us))
+    kept = kept_by_bucket(readings, bucket_us)
     return kept.select("user_id", "ts", "battery_level", "status", "is_plugged", "seq", "ts_us")
 
 
@@ -67,7 +72,7 @@ def battery_gaps(readings: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> Dat
 
     Columns: user_id, ts, battery_level, status, is_plugged, seq, ts_us, gap_us.
     """
-    kept = _dedup(_partitioned(readings, bucket_us))
+    kept = kept_by_bucket(readings, bucket_us)
     with_gaps = gaps_to_next(kept, bucket_us=bucket_us, boundary_source=_boundary_rows(readings))
     return with_gaps.select(
         "user_id", "ts", "battery_level", "status", "is_plugged", "seq", "ts_us", "gap_us"
@@ -76,14 +81,14 @@ def battery_gaps(readings: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> Dat
 
 def battery_gaps_to_previous(readings: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
     """Kept battery readings with ``gap_us`` since the user's previous kept reading."""
-    kept = _dedup(_partitioned(readings, bucket_us))
+    kept = kept_by_bucket(readings, bucket_us)
     with_gaps = gaps_to_previous(kept, bucket_us=bucket_us, boundary_source=_boundary_rows(readings))
     return with_gaps.select("user_id", "ts", "battery_level", "status", "ts_us", "gap_us")
 
 
 def ordered_battery(readings: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
     """Kept battery readings with their 1-based position within the user."""
-    kept = _dedup(_partitioned(readings, bucket_us))
+    kept = kept_by_bucket(readings, bucket_us)
     ranked = positions_within_user(kept, bucket_us=bucket_us)
     return ranked.select("user_id", "position", "ts", "battery_level", "status")
 

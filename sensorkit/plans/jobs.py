@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from sensorkit.config import checkpoint_dir
-from sensorkit.plans import battery, quality, steps
+from sensorkit.plans import battery, quality, steps, timelines
 from sensorkit.plans.run import RunOutput, run_features
 from sensorkit.sources import sinks
 from sensorkit.sources.csv_exports import read_csv_variable
@@ -220,3 +220,30 @@ def participant_day_table(spark: SparkSession, source: str) -> DataFrame:
     charging = battery.phone_battery_charging_duration(battery_readings(spark, source))
     charging = charging.select("user_id", "date", F.col("duration_minutes").alias("charging_minutes"))
     return charging.join(steps.step_count_per_day(step_readings(spark, source)), ["user_id", "date"], "full")
+
+
+def charging_sessions(spark: SparkSession, source: str) -> DataFrame:
+    return timelines.charging_sessions(battery_readings(spark, source))
+
+
+def steps_with_battery_state(spark: SparkSession, source: str) -> DataFrame:
+    return timelines.steps_with_battery_state(battery_readings(spark, source), step_readings(spark, source))
+
+
+def data_coverage_per_day(spark: SparkSession, source: str) -> DataFrame:
+    return timelines.data_coverage_per_day(battery_readings(spark, source), step_readings(spark, source))
+
+
+def study_week_report(spark: SparkSession, source: str) -> DataFrame:
+    """Participants, participant-days and median daily steps and charging minutes per project and week.
+
+    Weeks start on Monday.  A participant counts in every project that any of their
+    readings names.
+    """
+    named = [r.select("user_id", "project_id") for r in (battery_readings(spark, source), step_readings(spark, source))]
+    members = named[0].union(named[1]).dropna().distinct()
+    days = participant_day_table(spark, source).join(members, "user_id")
+    return days.groupBy("project_id", F.trunc("date", "week").alias("week_start")).agg(
+        F.count_distinct("user_id").alias("participants"), F.count("*").alias("participant_days"),
+        F.median("steps").alias("median_steps"), F.median("charging_minutes").alias("median_charging_minutes"),
+    )

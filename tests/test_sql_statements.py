@@ -2,7 +2,7 @@
 
 import pytest
 
-from sensorkit.plans import battery_sql, examples, jobs, results_sql, steps_sql
+from sensorkit.plans import battery_sql, examples, jobs, results_sql, steps_sql, timelines_sql
 from tests.compare import assert_same, duckdb_over
 
 CASES = [
@@ -19,6 +19,10 @@ CASES = [
     (jobs.step_count_per_day, steps_sql.STEP_COUNT_PER_DAY_SQL),
     (jobs.step_count_per_hour, steps_sql.STEP_COUNT_PER_HOUR_SQL),
     (jobs.participant_day_table, results_sql.PARTICIPANT_DAY_TABLE_SQL),
+    (jobs.charging_sessions, timelines_sql.CHARGING_SESSIONS_SQL),
+    (jobs.steps_with_battery_state, timelines_sql.STEPS_WITH_BATTERY_STATE_SQL),
+    (jobs.data_coverage_per_day, timelines_sql.DATA_COVERAGE_PER_DAY_SQL),
+    (jobs.study_week_report, timelines_sql.STUDY_WEEK_REPORT_SQL),
     (examples.group_preprocessing_run, results_sql.GROUP_PREPROCESSING_RUN_SQL),
     (jobs.per_user_function_steps_per_day, steps_sql.STEP_COUNT_PER_DAY_SQL),
 ]
