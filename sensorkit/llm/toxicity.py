@@ -1,10 +1,11 @@
 """Toxicity from a weighted lexicon.
 
-Text is folded first: lower case, look-alike letters of other scripts and digits
-or signs that stand for letters become plain letters, and everything else that is
-no letter becomes a blank.  An Aho-Corasick automaton then finds all terms of the
-lexicon at once, at the starts of words.  Terms inside an exception phrase do not
-count.  The sum of the weights, normalised by the text's length, gives the score.
+Text is folded first: letters lose their case and width, invisible characters go,
+look-alike letters of other scripts and digits or signs that stand for letters become
+plain letters, and everything else that is no letter becomes a blank.  An Aho-Corasick
+automaton then finds all terms of the lexicon at once, at the starts of words; accents
+hide none of the built-in ones.  Terms inside an exception phrase do not count.  The sum of
+the weights, normalised by the text's length, gives the score.
 
 The lexicon starts from ``TERMS`` and learns more terms, in any language, and
 all weights from labelled documents.
@@ -13,9 +14,12 @@ all weights from labelled documents.
 from __future__ import annotations
 
 import math
+import unicodedata
+from bisect import bisect_right
 from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -42,16 +46,25 @@ STEM_LENGTHS = range(4, 9)
 class _Folding(dict):
     def __missing__(self, code: int) -> str:
         char = chr(code)
-        self[code] = LOOKALIKES.get(char) or (char if char.isalpha() else " ")
+        hidden = unicodedata.category(char) in ("Mn", "Cf")  # marks on other characters, and characters without width
+        self[code] = "" if hidden else LOOKALIKES.get(char) or (char if char.isalpha() else " ")
         return self[code]
 
 
-_FOLDING = _Folding()
+class _Bases(dict):
+    """Letters without their accents, one for one."""
+
+    def __missing__(self, code: int) -> str:
+        self[code] = unicodedata.normalize("NFD", chr(code))[0]
+        return self[code]
+
+
+_FOLDING, _BASES = _Folding(), _Bases()
 
 
 def fold(text: str) -> str:
     """Folded text with a blank before its first word."""
-    return " " + text.lower().translate(_FOLDING)
+    return " " + unicodedata.normalize("NFKC", text).lower().translate(_FOLDING)
 
 
 @dataclass
@@ -65,10 +78,18 @@ class Lexicon:
 
     @cached_property
     def automaton(self) -> ahocorasick.Automaton:
+        return self._finding(self.weights)
+
+    @cached_property
+    def plain_automaton(self) -> ahocorasick.Automaton:
+        """Finds only ``TERMS``, in texts without accents: words learnt in other languages need theirs."""
+        return self._finding({t: self.weights[t] for t in TERMS if t in self.weights})
+
+    def _finding(self, weights: dict[str, float]) -> ahocorasick.Automaton:
         found = ahocorasick.Automaton()
         for phrase in self.exceptions:
             found.add_word(fold(phrase), (len(phrase), None))
-        for term, weight in self.weights.items():
+        for term, weight in weights.items():
             found.add_word(fold(term), (len(term), weight))
         if len(found):
             found.make_automaton()
@@ -76,15 +97,19 @@ class Lexicon:
 
     def hits(self, text: str) -> list[tuple[int, float]]:
         """Place and weight of the heaviest term at each word that has one."""
+        folded = fold(text)
+        plain = folded.translate(_BASES)
         best: dict[int, float] = {}
         spared: list[tuple[int, int]] = []
-        if len(self.automaton):
-            for end, (size, weight) in self.automaton.iter(fold(text)):
+        for automaton, text in ((self.automaton, folded), (self.plain_automaton, plain if plain != folded else "")):
+            for end, (size, weight) in automaton.iter(text) if len(automaton) else ():
                 if weight is None:
                     spared.append((end - size, end))
                 else:
                     best[end - size] = max(weight, best.get(end - size, -math.inf))
-        return [(at, w) for at, w in sorted(best.items()) if not any(a <= at < b for a, b in spared)]
+        spared.sort()
+        starts, ends = [a for a, _ in spared], [0, *accumulate((b for _, b in spared), max)]
+        return [(at, w) for at, w in sorted(best.items()) if at >= ends[bisect_right(starts, at)]]
 
     def density(self, text: str) -> tuple[float, int]:
         """Sum of the weights over the square root of the length in units of 1000 characters (one at least), and number of hits."""
@@ -118,7 +143,7 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(beta[1])
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", per_class: int = 4000, min_docs: int = 3) -> Lexicon:
+def learn_lexicon(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", per_class: int = 4000, min_docs: int = 2) -> Lexicon:
     """Learn terms and weights from up to ``per_class`` labelled documents of each class.
 
     Terms that begin words of toxic documents far more often than others' are

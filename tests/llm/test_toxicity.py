@@ -1,4 +1,5 @@
 import random
+import time
 
 import pytest
 
@@ -45,6 +46,7 @@ def test_copies_of_a_long_document_leave_room_for_rarer_terms(spark):
     [
         ("You IDIOT!", [4]), ("an 1d10t", [3]), ("іdіоt", [0]), ("$tupid", [0]), ("idiotic", [0]), ("videot nonidiot", []),
         ("a trash can", []), ("trash, trash can", [0]), ("", []), ("stupid stupid", [0, 7]),
+        ("ｉｄｉｏｔ", [0]), ("an ídíöt", [3]), ("i\u0301diot", [0]), ("id\u200biot", [0]), ("a trásh can", []),
     ],
 )
 def test_finds_disguised_terms_but_spares_exceptions(text, hits):
@@ -67,6 +69,12 @@ def test_hits_equal_a_plain_search():
         assert lexicon.hits(text) == expected
 
 
+def test_many_exceptions_take_time_in_proportion():
+    lexicon, begin = Lexicon({"trash": 1.0}), time.monotonic()
+    assert lexicon.hits("trash can " * 100_000 + "trash") == [(1_000_000, 1.0)]
+    assert time.monotonic() - begin < 5
+
+
 def test_odd_rows_and_missing_labels(spark):
     df = spark.createDataFrame([(1, None), (2, ""), (2, ""), (None, "idiot"), (3, "calm " * 200_000)], "doc_id long, text string")
     lexicon = learn_lexicon(df, spark.createDataFrame([], "doc_id long, toxic int"))
