@@ -35,25 +35,28 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])\\(\\*)" + _REST, "$1$2")
 
 
-def estimated_tokens(text: Column) -> Column:
-    """One token for four characters, and four for the turn's marks."""
-    return F.ceil(F.length(text) / 4) + 4
+def most_tokens(role: Column, text: Column) -> Column:
+    """The turn's size in bytes: no vocabulary that covers all bytes needs more tokens, in any language."""
+    return F.octet_length(escape(role)) + F.octet_length(escape(text)) + len(START + MESSAGE + END)
 
 
-def chat_windows(turns: DataFrame, *, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text", budget: int = 2048, history: int = 256) -> DataFrame:
+def chat_windows(turns: DataFrame, *, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text", budget: int = 8192, history: int = 1024) -> DataFrame:
     """Return (conversation, ``window``, ``formatted``, ``n_context``, ``loss``) for conversations of rows by turn.
 
     A window has at most ``budget`` tokens, unless one turn with its context has
-    more; turns are never cut.  ``n_context`` counts the repeated turns at its
+    more; turns are never cut.  Tokens are counted by an upper bound, a token for each
+    byte, so English windows are about a quarter full; multiply ``budget`` and ``history`` to fill
+    them if your vocabulary allows.  ``n_context`` counts the repeated turns at its
     start: the system turn (a first turn with the role system) and as many
     earlier turns as fit into ``history`` tokens.  ``loss`` lists stretches of
     characters (``begin`` from 0, ``length``).  Null roles and texts are empty.
+    Other columns are ignored; an empty table gives an empty one.
     Rows with equal or null turns follow each other by role, then by text; nulls come first.
     """
     # A struct keeps conversations with a null id together in joins.
     rows = turns.select(F.struct(F.col(conv_col).alias("id")).alias("conv"), F.col(turn_col).alias("turn"), F.coalesce(role_col, F.lit("")).alias("role"), F.coalesce(text_col, F.lit("")).alias("text"))
     part = F.coalesce(F.floor(F.col("turn") / TURNS_PER_PART), F.lit(-(2**60)))
-    rows = running_total(rows.withColumns({"tokens": estimated_tokens(F.col("text")), "part": part}), "conv", "part", [F.asc_nulls_first("turn"), "role", "text"], F.col("tokens"), "begin").drop("part", "turn")
+    rows = running_total(rows.withColumns({"tokens": most_tokens(F.col("role"), F.col("text")), "part": part}), "conv", "part", [F.asc_nulls_first("turn"), "role", "text"], F.col("tokens"), "begin").drop("part", "turn")
 
     is_system = F.expr("begin = 0 and role = 'system'")
     room = F.greatest(F.lit(budget - history) - F.coalesce("system_tokens", F.lit(0)), F.lit(1))

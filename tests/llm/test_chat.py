@@ -1,3 +1,4 @@
+import os
 import random
 from collections import defaultdict
 
@@ -6,9 +7,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from sensorkit.llm.chat import END, chat_windows, escape, read_windows, unescape
+from sensorkit.llm.packing import tokenizer
 
 # Invented turns, some with control strings of chat templates inside.
-PIECES = ["word ", "<|end|>", "<|start|>", "<\\|end|>", "</s>", "[INST] ", "[\\\\/INST]", "<<SYS>>", "<", "\\", "|", "ü€ ", "\n", "long text " * 30]
+PIECES = ["word ", "<|end|>", "<|start|>", "<\\|end|>", "</s>", "[INST] ", "[\\\\/INST]", "<<SYS>>", "<", "\\", "|", "ü€ ", "中文字符編碼" * 9, "\n", "long text " * 30]
 
 
 def conversations():
@@ -21,7 +23,7 @@ def conversations():
     return rows + [(70, None, None, None), (70, 1, "assistant", None), (70, 1, "assistant", "b"), (70, 1, "assistant", "b"), (71, 5, "system", "only"), (None, 0, "user", "no id"), (None, 1, "assistant", "x"), (72, 0, "assistant", "y" * 100_000)]
 
 
-@pytest.mark.parametrize("budget,history", [(2048, 256), (300, 50), (40, 0)])
+@pytest.mark.parametrize("budget,history", [(8192, 1024), (1200, 200), (160, 0)])
 def test_conversations_come_back(spark, budget, history):
     rows = conversations()
     df = spark.createDataFrame([(*r, 0, "x") for r in rows], "conv_id long, turn long, role string, text string, window int, part string")
@@ -35,14 +37,13 @@ def test_conversations_come_back(spark, budget, history):
         whole[conv].append((role or "", text or ""))
     assert turns == whole
     assert targets == {c: [t for role, t in w if role == "assistant"] for c, w in whole.items()}
-    cost = lambda part: -(-len(part.split("<|message|>")[1]) // 4) + 4
+    encoding = tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     for r in windows.collect():
         parts = r.formatted.split(END)[:-1]
         if r.conv_id and r.conv_id < 70 and r.conv_id % 2 and r.window:
             assert parts[0].startswith("<|start|>system<|message|>")
         if len(parts) > r.n_context + 1:
-            escapes = 60  # escaped control strings are a little longer than counted
-            assert sum(map(cost, parts)) <= budget + escapes
+            assert len(encoding.encode_ordinary(r.formatted)) <= budget
 
 
 def test_escaping_is_reversible(spark):
