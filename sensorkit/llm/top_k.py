@@ -12,6 +12,8 @@ task's work.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +26,7 @@ CANDIDATES = 8192
 QUERIES = 4096
 AT_ONCE = 256
 FIRST_DEPTH = 32
+LARGEST = 10**38 - 1
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -41,6 +44,13 @@ def _exact(queries: np.ndarray, vectors: np.ndarray) -> type:
     return np.float64 if most < 2**53 else np.int64 if most < 2**62 else object
 
 
+def _decimals(scores: np.ndarray) -> pa.Array:
+    """Whole numbers as decimals; those of more than 38 digits become the nearest."""
+    if scores.dtype == object:
+        return pa.array([Decimal(max(-LARGEST, min(LARGEST, int(s)))) for s in scores], pa.decimal128(38, 0))
+    return pa.array(scores.astype(np.int64)).cast(pa.decimal128(38, 0))
+
+
 def threshold_search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows of the queries, ids and scores of each query's ``k`` best vectors, ties by smaller id, without itself."""
     kind = _exact(queries, vectors)
@@ -92,7 +102,8 @@ def top_inner_products(vectors: DataFrame, is_query: Column, *, id_col: str = "v
     ``vectors`` has integer ids and arrays of whole numbers; ``is_query`` marks the
     rows to search for among all others.  Ties go to the smaller id.  Rows with a
     null id or vector, or a null component, take no part; shorter vectors end in zeros.
-    Rows repeated with their id are one.  With fewer than ``k`` others, all are returned.
+    Rows repeated with their id are one.  Scores beyond 64 bits rank by their true value, up to 38
+    digits, and are returned as the nearest number of 64 bits.  With fewer than ``k`` others, all are returned.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<long>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
     rows = settle(rows.where("id is not null and vector is not null and not exists(vector, x -> x is null)").dropDuplicates(["id"]))
@@ -112,8 +123,9 @@ def top_inner_products(vectors: DataFrame, is_query: Column, *, id_col: str = "v
             for a in range(0, len(queries), AT_ONCE):
                 if not asks_.all():
                     q, found, scores = threshold_search(queries[a : a + AT_ONCE], names[a : a + AT_ONCE], matrix[~asks_], ids[~asks_], k)
-                    yield pa.RecordBatch.from_arrays([pa.array(names[a + q]), pa.array(found), pa.array(scores.astype(np.int64))], ["query_id", "id", "score"])
+                    yield pa.RecordBatch.from_arrays([pa.array(names[a + q]), pa.array(found), _decimals(scores)], ["query_id", "id", "score"])
 
-    best = by_cell(cells.select("cell", "id", "vector", "asks")).mapInArrow(search, "query_id long, id long, score long")
+    best = by_cell(cells.select("cell", "id", "vector", "asks")).mapInArrow(search, "query_id long, id long, score decimal(38,0)")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
+    score = F.least(F.greatest("score", F.lit(str(-(2**63))).cast("decimal(38,0)")), F.lit(str(2**63 - 1)).cast("decimal(38,0)")).cast("long")
+    return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), score.alias("score"))

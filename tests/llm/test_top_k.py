@@ -42,3 +42,10 @@ def test_few_and_no_vectors(spark):
     assert [tuple(r) for r in top_inner_products(df, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 2)]
     assert top_inner_products(df.where("vec_id = 0"), F.lit(True)).count() == 0
     assert top_inner_products(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_scores_beyond_64_bits(spark):
+    rows = [(0, [2**40] * 64), (1, [2**40] * 64), (2, [2**40 + 1] * 64), (3, [-(2**62)] * 64), (4, [1] * 64)]
+    df = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = top_inner_products(df, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(2, 2**63 - 1), (1, 2**63 - 1), (4, 2**46), (3, -(2**63))]
