@@ -40,7 +40,9 @@ def tokenizer(ranks: str) -> tiktoken.Encoding:
 
 def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
     """Token ids that decode to exactly this text, however long it or its white space is."""
-    cuts = [0, *(at for run in LONG_BLANKS.finditer(text) for at in range(run.start() + BLANKS, run.end(), BLANKS)), len(text)] if len(text) > BLANKS else [0, len(text)]
+    cuts, half = [0, len(text)], BLANKS // 2
+    if any(text[k : k + half].isspace() for k in range(half, len(text), half)):  # true for every long run
+        cuts[1:1] = [at for run in LONG_BLANKS.finditer(text) for at in range(run.start() + BLANKS, run.end(), BLANKS)]
     return [token for a, b in zip(cuts[:-1], cuts[1:]) for token in encoding.encode_ordinary(text[a:b])]
 
 
