@@ -123,3 +123,15 @@ def test_a_late_reading_reads_no_stored_readings(spark, workdir):
     for name in os.listdir(arrived):  # what was handed over before is never read again
         os.truncate(f"{arrived}/{name}", 0)
     assert merge_step_delivery(spark, f"{workdir}/state", [a]) == 0
+
+
+def test_charging_stream_takes_a_users_week_at_once(spark, workdir):
+    os.makedirs(f"{workdir}/in")
+    thursday = 1_704_326_400  # 2024-01-04, on which a week counted from 1970-01-01 begins
+    rows = [(user, thursday + day * 86_400.0 + hour * 3600, 0.5, "CHARGING") for user in ("u1", "u2") for day in range(7) for hour in (0, 1)]
+    write_battery(f"{workdir}/in/a.parquet", rows)
+    query = start_charging_stream(spark, f"{workdir}/in", f"{workdir}/state")
+    query.awaitTermination()
+    assert [s.numRowsTotal for p in query.recentProgress for s in p.stateOperators][-1] == 2
+    hours = [r.duration_minutes / 60 for r in read_charging_result(spark, f"{workdir}/state").collect()]
+    assert sorted(hours) == [1, 1] + [24] * 12
