@@ -31,8 +31,9 @@ def apply_per_user(df: DataFrame, fn: UserFunction, schema: StructType | str, us
     """Apply ``fn`` to each user's rows (a pandas frame) and union the outputs.
 
     Rows whose user is null are not passed to ``fn``.  A function that needs
-    only a part of the history at a time, such as a day, names the columns that
-    tell the parts apart in ``within``; then no task holds a whole history.
+    only a part of the history at a time, such as a month, names the columns that
+    tell the parts apart in ``within``; then no task holds a whole history.  Each
+    part costs some milliseconds, so a history shouldn't be cut into parts of few rows.
     """
     return df.where(F.col(user).isNotNull()).groupBy(user, *within).applyInPandas(fn, schema)
 

@@ -3,7 +3,7 @@
 Shows the extension point: subclass ``Feature`` with a name, a description
 and the variables it reads, write ``preprocess`` and ``calculate``, put it in
 a ``FeatureGroup`` and hand the group to ``run_features``.  This one writes
-its body in pandas for one participant and day at a time (``apply_per_user``).
+its body in pandas for one participant and month at a time (``apply_per_user``).
 """
 
 from __future__ import annotations
@@ -29,10 +29,12 @@ class DailyStepsByParticipant(Feature):
     required_input_data = (STEP_VARIABLE,)
 
     def preprocess(self, data) -> DataFrame:
-        return steps.step_readings_dedup(data[STEP_VARIABLE]).withColumn("date", F.to_date("ts"))
+        # A missing count adds nothing; as 0 it leaves the others whole numbers in pandas.
+        readings = steps.step_readings_dedup(data[STEP_VARIABLE]).fillna(0, "steps")
+        return readings.withColumn("month", F.year("ts") * 12 + F.month("ts"))
 
     def calculate(self, data: DataFrame) -> DataFrame:
-        return apply_per_user(data, steps.daily_steps_body, steps.DAILY_STEPS_SCHEMA, within=["date"])
+        return apply_per_user(data, steps.daily_steps_body, steps.DAILY_STEPS_SCHEMA, within=["month"])
 
 
 class ParticipantFeatureGroup(FeatureGroup):

@@ -81,12 +81,12 @@ def daily_steps_body(readings: "pd.DataFrame") -> "pd.DataFrame":
 
     if readings.empty:
         return pd.DataFrame({"user_id": [], "date": [], "steps": []})
-    days = pd.to_datetime(readings["ts"]).dt.floor("D").dt.date
+    days = pd.to_datetime(readings["ts"]).dt.floor("D")
     totals = readings["steps"].groupby(days).sum(min_count=0)
     return pd.DataFrame(
         {
             "user_id": readings["user_id"].iloc[0],
-            "date": totals.index,
+            "date": totals.index.date,
             "steps": totals.to_numpy().astype("int64"),
         }
     )

@@ -5,8 +5,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from sensorkit.plans import jobs
-from sensorkit.plans.examples import custom_feature_run
+from sensorkit.plans import jobs, steps
+from sensorkit.plans.examples import DailyStepsByParticipant, custom_feature_run
 from sensorkit.plans.features import DailyFeatureGroup
 from sensorkit.plans.run import RunOutput, resolve_selection, run_features
 from sensorkit.sources import sinks
@@ -139,6 +139,17 @@ def test_custom_feature_runs_through_same_path(spark, source, workdir):
     assert got == {"daily_steps_by_participant": 7}
 
 
+def test_custom_feature_takes_a_participants_month_at_once(spark, monkeypatch):
+    rows = [("u1", day * 86_400_000_000, steps) for day in range(31) for steps in (2**60 + 1, None)]
+    readings = spark.createDataFrame(rows, "user_id string, ts_us long, steps long")
+    feature = DailyStepsByParticipant()
+    data = feature.preprocess({"android_phone_step_count": readings})
+    days = feature.calculate(data).collect()
+    assert len(days) == 31 and {r.steps for r in days} == {2**60 + 1}
+    monkeypatch.setattr(steps, "daily_steps_body", lambda month: month[["user_id"]].assign(date=None, steps=len(month))[:1])
+    assert [r.steps for r in feature.calculate(data).collect()] == [62]
+
+
 def test_results_keep_text_as_it_is(spark, workdir):
     import datetime as dt
 
