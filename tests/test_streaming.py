@@ -135,3 +135,14 @@ def test_charging_stream_takes_a_users_week_at_once(spark, workdir):
     assert [s.numRowsTotal for p in query.recentProgress for s in p.stateOperators][-1] == 2
     hours = [r.duration_minutes / 60 for r in read_charging_result(spark, f"{workdir}/state").collect()]
     assert sorted(hours) == [1, 1] + [24] * 12
+
+
+def test_charging_stream_keeps_a_users_four_weeks_together(spark, workdir):
+    os.makedirs(f"{workdir}/in")
+    thursday = 1_703_116_800  # 2023-12-21, on which four weeks counted from 1970-01-01 begin
+    write_battery(f"{workdir}/in/a.parquet", [("u1", thursday + day * 86_400.0, 0.5, "CHARGING") for day in range(28)])
+    query = start_charging_stream(spark, f"{workdir}/in", f"{workdir}/state")
+    query.awaitTermination()
+    assert [s.numRowsTotal for p in query.recentProgress for s in p.stateOperators][-1] == 1
+    hours = [r.duration_minutes / 60 for r in read_charging_result(spark, f"{workdir}/state").collect()]
+    assert sorted(hours) == [0] + [24] * 27
